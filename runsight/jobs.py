@@ -210,3 +210,225 @@ def timeout_count_last_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeout_incidents_with_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.timeout_incidents_with_fixes(incidents_final(spark, data_dir), as_of(spark))
+
+
+# Semantic-layer rollups -------------------------------------------------------
+
+
+def health_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.metrics import HEALTH_MEASURES, health_metrics
+
+    return health_metrics(health(spark, data_dir), ["dbt_model_name"], list(HEALTH_MEASURES))
+
+
+def health_metrics_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.metrics import HEALTH_MEASURES, health_metrics
+
+    return health_metrics(health(spark, data_dir), ["warehouse_name", "is_slowing_down"], list(HEALTH_MEASURES))
+
+
+def run_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.metrics import run_metric_rollup as rollup
+
+    return rollup(runs(spark, data_dir))
+
+
+def run_metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.metrics import run_metric_trend as trend
+
+    return trend(runs(spark, data_dir))
+
+
+def approx_duration_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p95 per health group; one pass with bounded memory per group."""
+    from pyspark.sql import functions as F
+
+    models = runs(spark, data_dir).filter(F.col("dbt_resource_type") == "model")
+    secs = F.col("total_elapsed_seconds").cast("double")
+    return models.groupBy(*marts.HEALTH_GRAIN).agg(
+        F.count(secs).alias("n"),
+        F.percentile_approx(secs, F.lit(0.95), F.lit(10000)).alias("p95_approx"),
+    )
+
+
+# Investigations -----------------------------------------------------------------
+
+
+def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import month_over_month as mom
+
+    return mom(staged_all(spark, data_dir))
+
+
+def incidents_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import incidents_in_period as period
+
+    end = as_of(spark)
+    return period(incidents_final(spark, data_dir), end - dt.timedelta(days=1), end)
+
+
+def most_failing_model_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import most_failing_model_incidents as top
+
+    return top(health(spark, data_dir), incidents_final(spark, data_dir))
+
+
+def unhealthiest_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import unhealthiest_model_report as worst
+
+    return worst(health(spark, data_dir), incidents_final(spark, data_dir))
+
+
+def unreliable_spilling_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import unreliable_spilling_models as spilling
+
+    return spilling(health(spark, data_dir), incidents_final(spark, data_dir))
+
+
+def unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import unresolved_failures as unresolved
+
+    return unresolved(runs(spark, data_dir), as_of(spark))
+
+
+def warehouse_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import warehouse_load_by_hour as load
+
+    return load(staged(spark, data_dir))
+
+
+def invocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.investigations import invocation_summary as summary
+    from runsight.sources import scan_source
+
+    return summary(scan_source(spark, data_dir, "run_nodes"), staged_all(spark, data_dir))
+
+
+# Data checks ----------------------------------------------------------------------
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.quality import check_unique
+
+    return check_unique(history(spark, data_dir).select("query_id"), ["query_id"])
+
+
+def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.quality import check_not_null
+
+    return check_not_null(staged(spark, data_dir), "dbt_materialization").select(
+        "query_id", "dbt_model_name", "run_date"
+    )
+
+
+def declared_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.quality import check_primary_key
+
+    s = staged(spark, data_dir)
+    incidents = incidents_of(spark, s)
+    run_facts = marts.run_metrics(s, incidents)
+    mart = marts.model_health(run_facts, as_of(spark))
+    return (
+        check_primary_key(mart, "fct_dbt_model_health", "dbt_model_name")
+        .unionByName(check_primary_key(run_facts, "fct_dbt_run_metrics", "query_id"))
+        .unionByName(check_primary_key(incidents, "incidents", "incident_id"))
+    )
+
+
+def tag_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per tag-filter reason; the rejected records are kept in a quarantine table."""
+    from pyspark.sql import functions as F
+
+    from runsight.operators.quality import tag_reasons
+    from runsight.plans.store import MonitorStore
+
+    store = MonitorStore.create(spark, "quarantine")
+    reasons = tag_reasons(history(spark, data_dir))
+    store.overwrite("tag_rejects", reasons.filter(F.col("reason") != "accepted"))
+    return reasons.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("query_id").alias("statements")
+    )
+
+
+def history_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.quality import history_freshness as freshness
+
+    return freshness(history(spark, data_dir), as_of(spark))
+
+
+# Sample models --------------------------------------------------------------------
+
+
+def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.samples import stage_orders as orders
+    from runsight.sources import scan_source
+
+    return orders(scan_source(spark, data_dir, "order_header"))
+
+
+def stage_franchises(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.samples import stage_franchises as franchises
+    from runsight.sources import scan_source
+
+    return franchises(scan_source(spark, data_dir, "franchise"))
+
+
+def build_query_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators.samples import build_query_tags as tags
+    from runsight.sources import scan_source
+
+    return tags(scan_source(spark, data_dir, "run_nodes"))
+
+
+# Incident search ------------------------------------------------------------------
+
+
+def _index(spark: SparkSession, data_dir: str):
+    from runsight.operators import search as srch
+    from runsight.plans.store import MonitorStore
+
+    store = MonitorStore.create(spark, "search")
+    post, docs = srch.build_search_index(incidents_final(spark, data_dir))
+    return store.overwrite("postings", post), store.overwrite("documents", docs)
+
+
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write postings and documents; return the postings."""
+    return _index(spark, data_dir)[0]
+
+
+def _requests(spark: SparkSession, data_dir: str):
+    from runsight.operators import search as srch
+    from runsight.sources import scan_source
+
+    return srch.parse_requests(scan_source(spark, data_dir, "search_requests"))
+
+
+def search_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request; invalid ones go to a quarantine table with their reason."""
+    from runsight.operators import search as srch
+    from runsight.plans.store import MonitorStore
+
+    post, docs = _index(spark, data_dir)
+    parsed = _requests(spark, data_dir)
+    MonitorStore.create(spark, "quarantine").overwrite("search_rejects", srch.rejected_requests(parsed))
+    return srch.search(post, docs, parsed)
+
+
+def search_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.operators import search as srch
+
+    post, docs = _index(spark, data_dir)
+    parsed = _requests(spark, data_dir)
+    return srch.search_results_json(srch.search(post, docs, parsed), docs, parsed)
+
+
+def search_with_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spill-related incidents on small warehouses during the last week."""
+    from runsight.operators import search as srch
+
+    post, docs = _index(spark, data_dir)
+    since = (as_of(spark) - dt.timedelta(days=7)).isoformat(sep=" ")
+    return srch.search_one(
+        post, docs, "warehouse too small spill", {"warehouse_size": "Small", "since": since}, limit=5
+    )
