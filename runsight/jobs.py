@@ -432,3 +432,123 @@ def search_with_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return srch.search_one(
         post, docs, "warehouse too small spill", {"warehouse_size": "Small", "since": since}, limit=5
     )
+
+
+# Incremental loads, refresh and backfill ---------------------------------------------
+
+
+def _first_load_store(spark: SparkSession, data_dir: str, name: str):
+    from runsight.plans import loads
+    from runsight.plans.store import MonitorStore
+
+    store = MonitorStore.create(spark, name)
+    early, late = loads.split_by_arrival(history(spark, data_dir), SPLIT_CLOCK)
+    loads.first_load(store, early, SPLIT_CLOCK)
+    return store, late
+
+
+def load_history_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load of the early deliveries, then a strict high-water-mark load of the rest."""
+    from runsight.plans import loads
+
+    store, late = _first_load_store(spark, data_dir, "strict")
+    return loads.incremental_load(store, late)
+
+
+def load_history_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load, then a load that re-reads two hours before the mark and upserts."""
+    from runsight.plans import loads
+
+    store, late = _first_load_store(spark, data_dir, "lookback")
+    return loads.incremental_load(store, late, dt.timedelta(hours=loads.LOOKBACK_HOURS))
+
+
+def append_problem_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load, then the hourly variant that appends only new failed or slow records."""
+    from runsight.plans import loads
+
+    store, late = _first_load_store(spark, data_dir, "append")
+    return loads.append_problem_runs(store, late)
+
+
+def missed_by_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late records a strict load after the first load would skip."""
+    from runsight.plans import loads
+
+    store, late = _first_load_store(spark, data_dir, "missed")
+    return loads.missed_by_mark(loads.read_staged(store), late, loads.high_water_mark(store))
+
+
+def hourly_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged table after hourly look-back loads from the split to the clock."""
+    from runsight.plans import loads
+
+    store, late = _first_load_store(spark, data_dir, "replay")
+    return loads.replay_hourly(store, late, SPLIT_CLOCK, as_of(spark))
+
+
+def _two_pass_store(spark: SparkSession, data_dir: str, name: str):
+    """First load and first enrichment at the split, then the look-back load up to the clock."""
+    from runsight.plans import loads, refresh
+
+    store, late = _first_load_store(spark, data_dir, name)
+    refresh.enrich_pass(store, SPLIT_CLOCK)
+    return store, late
+
+
+def enrich_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second enrichment pass after the look-back load adds only unseen statements."""
+    from runsight.plans import loads, refresh
+
+    store, late = _two_pass_store(spark, data_dir, "enrich2")
+    loads.incremental_load(store, late, dt.timedelta(hours=loads.LOOKBACK_HOURS))
+    return refresh.enrich_pass(store, as_of(spark))
+
+
+def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the first pass, add the second pass, then refresh the index incrementally."""
+    from runsight.plans import loads, refresh
+
+    store, late = _two_pass_store(spark, data_dir, "reindex")
+    refresh.rewrite_pass(store)
+    refresh.build_index(store)
+    loads.incremental_load(store, late, dt.timedelta(hours=loads.LOOKBACK_HOURS))
+    refresh.enrich_pass(store, as_of(spark))
+    refresh.rewrite_pass(store)
+    return refresh.refresh_index(store)
+
+
+def refresh_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled refresh cycle on top of the first load and its enrichment."""
+    from runsight.plans import refresh
+
+    store, late = _two_pass_store(spark, data_dir, "refresh")
+    refresh.rewrite_pass(store)
+    refresh.build_index(store)
+    return refresh.refresh_cycle(store, late, as_of(spark))
+
+
+def run_project_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold-start project run: every model built in order, with its row count."""
+    from runsight.plans import refresh
+    from runsight.plans.store import MonitorStore
+    from runsight.sources import scan_source
+
+    store = MonitorStore.create(spark, "project")
+    return refresh.run_project(
+        spark, store, history(spark, data_dir), scan_source(spark, data_dir, "order_header"),
+        scan_source(spark, data_dir, "franchise"), as_of(spark),
+    )
+
+
+def backfill_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model health as of each midnight of the last 30 days before the clock."""
+    from runsight.plans import refresh
+    from runsight.plans.store import MonitorStore
+
+    store = MonitorStore.create(spark, "backfill")
+    s = staged_all(spark, data_dir)
+    incidents = store.append("incidents", incidents_of(spark, s))
+    run_facts = store.overwrite("run_metrics", marts.run_metrics(s, incidents))
+    last = as_of(spark).date()
+    return refresh.backfill_health(store, run_facts, last - dt.timedelta(days=29), last)

@@ -53,13 +53,21 @@ def _count_true(c: Column) -> Column:
     return F.count_if(F.coalesce(c, F.lit(False)))
 
 
-def _avg_since(start: Column, secs: Column, bound: dt.datetime) -> Column:
-    return F.avg(F.when(start >= ts(bound), secs))
+def _avg_since(start: Column, secs: Column, bound: Column) -> Column:
+    return F.avg(F.when(start >= bound, secs))
+
+
+def _days_before(as_of, days: int) -> Column:
+    if isinstance(as_of, Column):
+        return F.timestamp_add("DAY", F.lit(-days), as_of)
+    return ts(dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=days))
 
 
 def health_aggregates(as_of, exact_p95: bool = True) -> list[Column]:
-    """The aggregate columns of the health mart, for any grouping."""
-    as_of = dt.datetime.fromisoformat(str(as_of))
+    """The aggregate columns of the health mart, for any grouping.
+
+    ``as_of`` is a clock value, or a column when each group has its own clock.
+    """
     secs = F.col("total_elapsed_seconds")
     start = F.col("start_time")
     p95 = (
@@ -81,8 +89,8 @@ def health_aggregates(as_of, exact_p95: bool = True) -> list[Column]:
         _count_true(F.col("had_queue_wait")).alias("queue_wait_count"),
         F.max(start).alias("last_run_at"),
         F.min(start).alias("first_run_at"),
-        _avg_since(start, secs, as_of - dt.timedelta(days=7)).cast("double").alias("avg_elapsed_last_7d"),
-        _avg_since(start, secs, as_of - dt.timedelta(days=30)).cast("double").alias("avg_elapsed_last_30d"),
+        _avg_since(start, secs, _days_before(as_of, 7)).cast("double").alias("avg_elapsed_last_7d"),
+        _avg_since(start, secs, _days_before(as_of, 30)).cast("double").alias("avg_elapsed_last_30d"),
     ]
 
 
@@ -113,11 +121,15 @@ def with_health_columns(agg: DataFrame) -> DataFrame:
     )
 
 
-def model_health(runs: DataFrame, as_of, exact_p95: bool = True) -> DataFrame:
+def model_health(runs: DataFrame, as_of, exact_p95: bool = True, by: list[str] | None = None) -> DataFrame:
     """The 21-column health mart over run metrics of resource type ``model``.
 
-    One row per model, materialization and warehouse; NULL keys form their own group.
+    One row per model, materialization and warehouse (after any extra ``by``
+    columns); NULL keys form their own group. With ``by``, ``as_of`` may name a
+    column that is constant within each ``by`` group.
     """
+    by = by or []
+    clock = F.col(as_of) if isinstance(as_of, str) and as_of in runs.columns else as_of
     models = runs.filter(F.col("dbt_resource_type") == "model")
-    agg = models.groupBy(*HEALTH_GRAIN).agg(*health_aggregates(as_of, exact_p95))
-    return with_health_columns(agg).select(*HEALTH_COLUMNS)
+    agg = models.groupBy(*by, *HEALTH_GRAIN).agg(*health_aggregates(clock, exact_p95))
+    return with_health_columns(agg).select(*by, *HEALTH_COLUMNS)
