@@ -552,3 +552,39 @@ def backfill_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     run_facts = store.overwrite("run_metrics", marts.run_metrics(s, incidents))
     last = as_of(spark).date()
     return refresh.backfill_health(store, run_facts, last - dt.timedelta(days=29), last)
+
+
+# Streaming --------------------------------------------------------------------------
+
+
+def _stream_setup(spark: SparkSession, data_dir: str, name: str):
+    from runsight.plans.store import MonitorStore
+    from runsight.streaming import monitor
+
+    store = MonitorStore.create(spark, name)
+    stream = monitor.read_history_stream(spark, data_dir, "query_history.parquet", files_per_batch=1)
+    return store, stream, f"{store.root}/_checkpoint"
+
+
+def stream_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.streaming import monitor
+
+    return monitor.stream_staged_runs(*_stream_setup(spark, data_dir, "stream-staged"))
+
+
+def stream_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.streaming import monitor
+
+    return monitor.stream_new_incidents(*_stream_setup(spark, data_dir, "stream-incidents"))
+
+
+def stream_warehouse_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.streaming import monitor
+
+    return monitor.stream_warehouse_hourly_load(*_stream_setup(spark, data_dir, "stream-load"))
+
+
+def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runsight.streaming import monitor
+
+    return monitor.stream_monitor(*_stream_setup(spark, data_dir, "stream-monitor"), as_of(spark))
