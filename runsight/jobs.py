@@ -60,7 +60,10 @@ def runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.model_health(runs(spark, data_dir), as_of(spark))
+    """The health mart. It reads no incident column, and the run-metrics join keeps
+    every staged row exactly once, so it is computed from the staged runs directly
+    and skips enrichment altogether."""
+    return marts.model_health(staged(spark, data_dir).select(*marts.RUN_METRIC_COLUMNS), as_of(spark))
 
 
 # Staging and enrichment ------------------------------------------------------
@@ -388,7 +391,9 @@ def _index(spark: SparkSession, data_dir: str):
     from runsight.plans.store import MonitorStore
 
     store = MonitorStore.create(spark, "search")
-    post, docs = srch.build_search_index(incidents_final(spark, data_dir))
+    # Incidents are written once and indexed from the stored rows.
+    stored = store.overwrite("incidents", incidents_final(spark, data_dir))
+    post, docs = srch.build_search_index(stored)
     return store.overwrite("postings", post), store.overwrite("documents", docs)
 
 

@@ -141,20 +141,38 @@ def latest_record(df: DataFrame, key: str = "query_id", order: str = "end_time")
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def stage_records(history: DataFrame) -> DataFrame:
-    """Tag filter, tag parsing and run flags for raw log records; keeps every record."""
-    return (
-        filter_tagged(history)
-        .transform(parse_query_tags)
-        .transform(durations_to_seconds)
-        .transform(flag_status)
-        .transform(flag_slow_runs)
-        .transform(scan_cost)
-        .transform(flag_spill)
-        .transform(flag_queue_wait)
-        .transform(bucket_run_times)
-        .select(*STAGED_COLUMNS)
+def staged_expressions() -> dict[str, Column]:
+    """Every staged column as one expression over the raw columns and the parsed tag."""
+    v = F.col(_TAG)
+    secs = {sec: ms_to_seconds(F.col(ms)) for ms, sec in DURATION_COLUMNS}
+    elapsed = secs["total_elapsed_seconds"]
+    status = F.col("execution_status")
+    exprs: dict[str, Column] = {c: F.col(c) for c in SOURCE_COLUMNS}
+    exprs.update(secs)
+    exprs.update({c: F.col(c) for c in COUNTER_COLUMNS})
+    exprs.update({staged: tag_key(v, key) for key, staged in TAG_STRING_KEYS})
+    exprs["is_full_refresh"] = tag_key(v, "full_refresh", "boolean")
+    exprs["is_failure"] = status == "FAIL"
+    exprs["is_success"] = status == "SUCCESS"
+    exprs["slow_run_flag"] = F.when(elapsed > CRITICAL_SECONDS, F.lit("critical_slow")).when(
+        elapsed > SLOW_SECONDS, F.lit("slow")
     )
+    exprs["gb_scanned"] = bytes_to_gb(F.col("bytes_scanned"))
+    exprs["has_spill"] = (F.col("bytes_spilled_to_local_storage") > 0) | (F.col("bytes_spilled_to_remote_storage") > 0)
+    exprs["had_queue_wait"] = secs["queued_overload_seconds"] > QUEUE_WAIT_SECONDS
+    exprs["run_date"] = F.to_date(F.col("start_time"))
+    exprs["run_hour"] = F.date_trunc("hour", F.col("start_time")).cast("timestamp_ntz")
+    return exprs
+
+
+def stage_records(history: DataFrame) -> DataFrame:
+    """Tag filter, tag parsing and run flags for raw log records; keeps every record.
+
+    The same result as chaining the single-step operators above, built as one
+    projection so the plan stays small.
+    """
+    exprs = staged_expressions()
+    return filter_tagged(history).select(*[exprs[c].alias(c) for c in STAGED_COLUMNS])
 
 
 def stage_runs(history: DataFrame, as_of=None, days: int | None = FIRST_LOAD_DAYS) -> DataFrame:
