@@ -593,3 +593,55 @@ def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.streaming import monitor
 
     return monitor.stream_monitor(*_stream_setup(spark, data_dir, "stream-monitor"), as_of(spark))
+
+
+# Learned classification and text-model backends ---------------------------------------
+
+
+def _incident_candidates_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    s = staged_all(spark, data_dir)
+    return inc.select_incidents(s).withColumn("incident_id", inc.incident_id(F.col("query_id")))
+
+
+def train_incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on triage labels, report held-out accuracy, predict every incident's category."""
+    import logging
+
+    from runsight.operators import classifier
+    from runsight.plans.store import MonitorStore
+    from runsight.sources import scan_source
+
+    store = MonitorStore.create(spark, "classifier")
+    candidates = store.overwrite("incident_candidates", _incident_candidates_all(spark, data_dir))
+    model, predictions, report = classifier.train_incident_classifier(
+        candidates, scan_source(spark, data_dir, "incident_labels")
+    )
+    stored_report = store.overwrite("holdout_report", report)
+    logging.getLogger(__name__).info("incident classifier hold-out: %s", stored_report.first())
+    return predictions
+
+
+def classify_incidents_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the first load's incidents with a trained text model as the backend."""
+    from runsight.operators import classifier
+    from runsight.sources import scan_source
+
+    model, _, _ = classifier.train_incident_classifier(
+        _incident_candidates_all(spark, data_dir), scan_source(spark, data_dir, "incident_labels")
+    )
+    described = inc.select_incidents(staged(spark, data_dir)).transform(inc.describe_incidents)
+    return inc.classify_incidents(described, backend=classifier.model_classifier(model)).select(
+        "query_id", "failure_category"
+    )
+
+
+def generate_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fix suggestions from a batch text generator run with mapInPandas, trimmed."""
+    from runsight.operators import classifier
+
+    described = inc.select_incidents(staged(spark, data_dir)).transform(inc.describe_incidents)
+    classified = inc.classify_incidents(described)
+    backend = classifier.pandas_fix_backend(classifier.template_generator)
+    return inc.suggest_fixes(classified, backend=backend).select("query_id", "failure_category", "fix_suggestion")
