@@ -645,3 +645,15 @@ def generate_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = inc.classify_incidents(described)
     backend = classifier.pandas_fix_backend(classifier.template_generator)
     return inc.suggest_fixes(classified, backend=backend).select("query_id", "failure_category", "fix_suggestion")
+
+
+def semantic_incident_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every search request by meaning: words, word pieces and paraphrases."""
+    from runsight.operators import semantic
+    from runsight.plans.store import MonitorStore
+
+    store = MonitorStore.create(spark, "semantic")
+    stored = store.overwrite("incidents", incidents_final(spark, data_dir))
+    post, docs = semantic.build_semantic_index(stored)
+    post, docs = store.overwrite("postings", post), store.overwrite("documents", docs)
+    return semantic.semantic_search(post, docs, _requests(spark, data_dir))

@@ -39,26 +39,27 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def documents(incidents: DataFrame, on: str = "incident_summary") -> DataFrame:
+def documents(incidents: DataFrame, on: str = "incident_summary", analyzer=tokens) -> DataFrame:
     """The indexed documents: incidents with a text, their returnable columns and a text hash."""
     extra = [] if on in RETURNABLE_COLUMNS else [on]
     return incidents.filter(F.col(on).isNotNull()).select(
-        *RETURNABLE_COLUMNS, *extra, F.sha2(F.col(on), 256).alias("text_hash"), F.size(tokens(F.col(on))).cast("bigint").alias("doc_length")
+        *RETURNABLE_COLUMNS, *extra, F.sha2(F.col(on), 256).alias("text_hash"),
+        F.size(analyzer(F.col(on))).cast("bigint").alias("doc_length"),
     )
 
 
-def postings(docs: DataFrame, on: str = "incident_summary") -> DataFrame:
+def postings(docs: DataFrame, on: str = "incident_summary", analyzer=tokens) -> DataFrame:
     """Term postings of documents: one row per (term, incident_id) with its count and the doc length."""
-    exploded = docs.select("incident_id", "doc_length", F.explode(tokens(F.col(on))).alias("term"))
+    exploded = docs.select("incident_id", "doc_length", F.explode(analyzer(F.col(on))).alias("term"))
     return exploded.groupBy("term", "incident_id").agg(
         F.count(F.lit(1)).alias("tf"), F.first("doc_length").alias("doc_length")
     ).select("term", "incident_id", "tf", "doc_length")
 
 
-def build_search_index(incidents: DataFrame, on: str = "incident_summary") -> tuple[DataFrame, DataFrame]:
+def build_search_index(incidents: DataFrame, on: str = "incident_summary", analyzer=tokens) -> tuple[DataFrame, DataFrame]:
     """Postings and documents for the incidents' ``on`` text."""
-    docs = documents(incidents, on)
-    return postings(docs, on), docs
+    docs = documents(incidents, on, analyzer)
+    return postings(docs, on, analyzer), docs
 
 
 def term_stats(post: DataFrame, docs: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def _filter_match(docs_prefix: str = "") -> Column:
     return cond & (F.col("f_since").isNull() | (F.col("start_time") >= F.col("f_since")))
 
 
-def search(post: DataFrame, docs: DataFrame, parsed: DataFrame) -> DataFrame:
+def search(post: DataFrame, docs: DataFrame, parsed: DataFrame, analyzer=tokens) -> DataFrame:
     """Ranked hits ``(request_id, rank, incident_id, score)`` for every valid request.
 
     Requests with the same query text and filter share one scoring; each
@@ -144,7 +145,7 @@ def search(post: DataFrame, docs: DataFrame, parsed: DataFrame) -> DataFrame:
         .withColumn("spec_id", F.sha2(F.to_json(F.struct(*spec_cols)), 256))
     )
     query_terms = specs.select(
-        "spec_id", F.explode(F.array_distinct(tokens(F.col("query")))).alias("term")
+        "spec_id", F.explode(F.array_distinct(analyzer(F.col("query")))).alias("term")
     )
     stats = term_stats(post, docs)
     scored = (
