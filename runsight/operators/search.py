@@ -246,4 +246,5 @@ def refresh_index(post: DataFrame, docs: DataFrame, incidents: DataFrame, on: st
     kept_ids = current.join(fresh.select("incident_id"), "incident_id", "left_anti").select("incident_id")
     kept_post = post.join(kept_ids, "incident_id", "left_semi")
     new_post = postings(documents(fresh_text, on), on)
-    return kept_post.unionByName(new_post), current
+    cols = ["term", "incident_id", "tf", "doc_length"]
+    return kept_post.select(*cols).unionByName(new_post.select(*cols)), current

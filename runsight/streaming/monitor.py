@@ -67,7 +67,7 @@ def upsert_incidents(store: MonitorStore, keys: DataFrame, clock=None) -> None:
     fresh = fresh.join(first_seen, "query_id", "left").withColumn(
         "enriched_at", F.coalesce(F.col("_first"), F.col("enriched_at"))
     ).select(*inc.INCIDENT_COLUMNS)
-    kept = stored.join(keys, "query_id", "left_anti")
+    kept = stored.join(keys, "query_id", "left_anti").select(*inc.INCIDENT_COLUMNS)
     store.overwrite(refresh.INCIDENTS, kept.unionByName(fresh))
 
 
@@ -81,7 +81,7 @@ def upsert_hourly_load(store: MonitorStore, keys: DataFrame) -> None:
         store.overwrite(HOURLY_LOAD, fresh)
         return
     kept = stored.join(touched, [stored[k].eqNullSafe(touched[k]) for k in LOAD_KEYS], "left_anti")
-    store.overwrite(HOURLY_LOAD, kept.unionByName(fresh))
+    store.overwrite(HOURLY_LOAD, kept.select(*fresh.columns).unionByName(fresh))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
