@@ -334,7 +334,7 @@ def declared_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         check_primary_key(mart, "fct_dbt_model_health", "dbt_model_name")
         .unionByName(check_primary_key(run_facts, "fct_dbt_run_metrics", "query_id"))
-        .unionByName(check_primary_key(incidents, "incidents", "incident_id"))
+        .unionByName(check_primary_key(incidents, "dbt_pipeline_incidents", "incident_id"))
     )
 
 
