@@ -90,9 +90,8 @@ FIX_INSTRUCTION = (
     "description and write a clear, actionable fix suggestion in 2-3 sentences. Be specific about what "
     "to check and what to change. Do not repeat the incident back. Write only the fix suggestion. Incident: "
 )
-SHORT_FIX_INSTRUCTION = (
-    "Suggest a fix for this dbt pipeline failure in 2-3 sentences: "
-)
+# The shorter instruction the hourly refresh sends.
+SHORT_FIX_INSTRUCTION = "You are a senior data engineer. Provide a 2-3 sentence fix for this dbt incident: "
 
 # Texts of the description and summary templates.
 FAILED_SPILL_TEXT = "The query spilled data to storage, indicating the warehouse was undersized. "
@@ -122,7 +121,7 @@ def _flag_text(flag: str, text: str) -> Column:
     return F.when(F.col(flag), F.lit(text)).otherwise(F.lit(""))
 
 
-def is_incident(df_or_none=None) -> Column:
+def is_incident() -> Column:
     """Failed, slow or spilling; a queue wait alone is not an incident."""
     return (
         (F.col("execution_status") == "FAIL")
