@@ -56,7 +56,7 @@ def reject_reason(tag: Column, variant: Column) -> Column:
     app = tag_key(variant, "app")
     rtype = tag_key(variant, "node_resource_type")
     return (
-        F.when(tag.isNull() | (F.regexp_replace(tag, r"\s", "") == ""), F.lit("empty"))
+        F.when(tag.isNull() | tag.rlike(r"^[\s\p{Z}]*$"), F.lit("empty"))
         .when(variant.isNull(), F.lit("not_json"))
         .when(app.isNull() | (app != F.lit(PROJECT_APP)), F.lit("other_app"))
         .when(rtype.isNull() | ~rtype.isin(MONITORED_RESOURCE_TYPES), F.lit("other_resource_type"))
