@@ -366,14 +366,18 @@ def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.operators.samples import stage_orders as orders
     from runsight.sources import scan_source
 
-    return orders(scan_source(spark, data_dir, "order_header"))
+    staged_orders = orders(scan_source(spark, data_dir, "order_header"))
+    staged_orders.createOrReplaceTempView("stg_order_header")
+    return spark.table("stg_order_header")
 
 
 def stage_franchises(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.operators.samples import stage_franchises as franchises
     from runsight.sources import scan_source
 
-    return franchises(scan_source(spark, data_dir, "franchise"))
+    staged_franchises = franchises(scan_source(spark, data_dir, "franchise"))
+    staged_franchises.createOrReplaceTempView("stg_franchise")
+    return spark.table("stg_franchise")
 
 
 def build_query_tags(spark: SparkSession, data_dir: str) -> DataFrame:

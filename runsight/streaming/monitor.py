@@ -40,22 +40,40 @@ def read_history_stream(
     return reader.parquet(folder)
 
 
-def upsert_staged(store: MonitorStore, batch: DataFrame) -> DataFrame:
+def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: int | None = None) -> DataFrame:
     """Stage a micro-batch and upsert it; an older record never replaces a newer one.
 
-    Returns the batch's query ids.
+    Returns the ids whose stored row the batch changed (new statements, or a
+    later record of a known one). With ``epoch`` they are recorded under the
+    batch's epoch before the upsert, so a replayed batch gets the same ids back
+    even though its rows are already stored.
     """
+    name = None if epoch is None else f"changed_keys_{epoch}"
+    if name is not None:
+        recorded = store.read(name)
+        if recorded is not None:
+            store.upsert(loads.STAGED, latest_record(stage_records(batch)), "query_id", "run_date", order="end_time")
+            return recorded
     staged = latest_record(stage_records(batch))
+    stored = loads.read_staged(store)
+    if stored is None:
+        changed = staged.select("query_id")
+    else:
+        prev = stored.select("query_id", F.col("end_time").alias("_prev_end"), F.lit(True).alias("_known"))
+        end, before = F.col("end_time"), F.col("_prev_end")
+        newer = F.col("_known").isNull() | (end > before) | (before.isNull() & end.isNotNull())
+        changed = staged.join(prev, "query_id", "left").filter(newer).select("query_id")
+    keys = store.overwrite(name or "changed_keys", changed)
     store.upsert(loads.STAGED, staged, "query_id", "run_date", order="end_time")
-    return staged.select("query_id").distinct()
+    return keys
 
 
 def upsert_incidents(store: MonitorStore, keys: DataFrame, clock=None) -> None:
-    """Re-derive the incidents of the touched statements from their stored final rows.
+    """Re-derive the incidents of statements whose stored row changed.
 
     A statement whose final row is no longer a candidate loses its incident; an
-    updated one keeps the time it was first emitted. Only rows whose source row
-    changed are enriched again.
+    updated one keeps the time it was first emitted. Only changed rows reach the
+    classifier and fix model, so each incident version is enriched once.
     """
     staged = loads.read_staged(store).join(keys, "query_id", "left_semi")
     stored = store.read(refresh.INCIDENTS)
@@ -97,7 +115,7 @@ def stream_staged_runs(store: MonitorStore, stream: DataFrame, checkpoint: str)
     """Keep the staged table equal to the staged log, batch by batch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        upsert_staged(store, batch)
+        upsert_staged(store, batch, epoch)
 
     _run(stream, handle, checkpoint)
     return loads.read_staged(store)
@@ -107,7 +125,7 @@ def stream_new_incidents(store: MonitorStore, stream: DataFrame, checkpoint: str
     """Emit and update incidents as staged runs fail, turn slow or spill."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keys = upsert_staged(store, batch)
+        keys = upsert_staged(store, batch, epoch)
         upsert_incidents(store, keys)
 
     _run(stream, handle, checkpoint)
@@ -118,7 +136,7 @@ def stream_warehouse_hourly_load(store: MonitorStore, stream: DataFrame, checkpo
     """Hourly load per warehouse, with late records counted in the hour they started."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keys = upsert_staged(store, batch)
+        keys = upsert_staged(store, batch, epoch)
         upsert_hourly_load(store, keys)
 
     _run(stream, handle, checkpoint)
@@ -129,7 +147,7 @@ def stream_monitor(store: MonitorStore, stream: DataFrame, checkpoint: str, as_o
     """The whole refresh cycle per micro-batch: staged runs, incidents, summaries, marts, index."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keys = upsert_staged(store, batch)
+        keys = upsert_staged(store, batch, epoch)
         upsert_incidents(store, keys)
         refresh.rewrite_pass(store)
         refresh.rebuild_marts(store, as_of)
