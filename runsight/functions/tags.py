@@ -28,6 +28,15 @@ TAG_STRING_KEYS = [
 ]
 
 
+JSON_BLANKS = " \t\r\n"
+
+
+def looks_like_object(text: Column) -> Column:
+    """Text that starts with ``{`` and ends with ``}`` once JSON white space is trimmed."""
+    trimmed = F.btrim(text, F.lit(JSON_BLANKS))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
 def parse_tag(tag: Column) -> Column:
     """Strict JSON object or NULL.
 
@@ -35,8 +44,7 @@ def parse_tag(tag: Column) -> Column:
     trailing remainder after the closing brace is rejected here, and so is any
     document that is not an object.
     """
-    is_object = tag.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    return F.when(is_object, F.try_parse_json(tag))
+    return F.when(looks_like_object(tag), F.try_parse_json(tag))
 
 
 def tag_key(variant: Column, key: str, dtype: str = "string") -> Column:
@@ -45,10 +53,18 @@ def tag_key(variant: Column, key: str, dtype: str = "string") -> Column:
 
 
 def is_monitored(variant: Column) -> Column:
-    """True for tags written by the project for a monitored resource type."""
-    return (tag_key(variant, "app") == F.lit(PROJECT_APP)) & tag_key(
-        variant, "node_resource_type"
-    ).isin(MONITORED_RESOURCE_TYPES)
+    """True for tags written by the project for a monitored resource type.
+
+    Both keys are read in one extraction and compared as a pair, so the
+    predicate mentions the tag once; when Spark pushes it into the scan's
+    filter, the tag is parsed once there instead of once per key.
+    """
+    pair = F.try_variant_get(variant, "$", "struct<app:string,node_resource_type:string>")
+    accepted = [
+        F.struct(F.lit(PROJECT_APP).alias("app"), F.lit(t).alias("node_resource_type"))
+        for t in MONITORED_RESOURCE_TYPES
+    ]
+    return pair.isin(*accepted)
 
 
 def reject_reason(tag: Column, variant: Column) -> Column:

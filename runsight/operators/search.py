@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runsight.functions.tags import looks_like_object
+
 K1 = 1.2
 B = 0.75
 DEFAULT_LIMIT = 5
@@ -87,7 +89,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     filter attribute and ``f_since``.
     """
     raw = F.col("request")
-    v = F.when(raw.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.try_parse_json(raw))
+    v = F.when(looks_like_object(raw), F.try_parse_json(raw))
     query_v = F.try_variant_get(v, "$.query", "variant")
     limit_v = F.try_variant_get(v, "$.limit", "variant")
     filter_v = F.try_variant_get(v, "$.filter", "variant")
