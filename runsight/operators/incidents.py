@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runsight.functions.memo import per_context
 from runsight.functions.numbers import fixed_text, trimmed_text
 
 # The ten failure categories incidents are classified into.
@@ -135,6 +136,7 @@ def select_incidents(staged: DataFrame) -> DataFrame:
     return staged.filter(F.coalesce(is_incident(), F.lit(False))).select(*INCIDENT_INPUT_COLUMNS)
 
 
+@per_context
 def failed_description() -> Column:
     """Description of a failed statement; NULL when its duration is NULL."""
     secs = fixed_text(F.col("total_elapsed_seconds"), 1)
@@ -155,6 +157,7 @@ def failed_description() -> Column:
     )
 
 
+@per_context
 def slow_description() -> Column:
     """Description of a slow statement that did not fail; NULL when its duration is NULL."""
     secs = fixed_text(F.col("total_elapsed_seconds"), 1)
@@ -173,6 +176,7 @@ def slow_description() -> Column:
     )
 
 
+@per_context
 def unusual_description() -> Column:
     """Description of any other incident, such as a fast run that spilled."""
     return F.concat(F.lit("dbt model "), _or_unknown("dbt_model_name"), F.lit(" had an unusual execution pattern."))
@@ -189,6 +193,7 @@ def describe_incidents(df: DataFrame) -> DataFrame:
     return df.withColumn("incident_description", desc)
 
 
+@per_context
 def rule_category() -> Column:
     """The default category of an incident row, from its status, message and flags."""
     msg = F.lower(F.coalesce(F.col("error_message"), F.lit("")))
@@ -233,6 +238,7 @@ def build_fix_prompts(df: DataFrame, instruction: str = FIX_INSTRUCTION) -> Data
     return df.withColumn("prompt", F.concat(F.lit(instruction), F.col("incident_description")))
 
 
+@per_context
 def template_fix() -> Column:
     """The default fix text of a row's category; NULL for a NULL category."""
     fix = F.when(F.lit(False), F.lit(None).cast("string"))
@@ -256,6 +262,7 @@ def suggest_fixes(df: DataFrame, backend=None) -> DataFrame:
     ).drop("model_fix", "prompt")
 
 
+@per_context
 def draft_summary() -> Column:
     """The first-draft summary of the manual enrichment: a prefix and the description."""
     return F.concat(
@@ -269,6 +276,7 @@ def draft_summaries(df: DataFrame, style: str = "manual") -> DataFrame:
     return df.withColumn("incident_summary", summary)
 
 
+@per_context
 def final_summary() -> Column:
     """The searchable summary: model, category, warehouse, duration, data and fix."""
     secs = trimmed_text(F.col("total_elapsed_seconds"), 1)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runsight.functions.memo import per_context
 from runsight.functions.numbers import bytes_to_gb, ms_to_seconds
 from runsight.functions.tags import TAG_STRING_KEYS, is_monitored, parse_tag, tag_key
 
@@ -141,6 +142,7 @@ def latest_record(df: DataFrame, key: str = "query_id", order: str = "end_time")
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+@per_context
 def staged_expressions() -> dict[str, Column]:
     """Every staged column as one expression over the raw columns and the parsed tag."""
     v = F.col(_TAG)

@@ -57,22 +57,27 @@ class MonitorStore:
         except AnalysisException:
             return None
 
-    def current_version(self, table: str) -> int | None:
-        df = self._scan(table)
-        if df is None:
-            return None
+    @staticmethod
+    def _latest(df: DataFrame) -> int | None:
         versions = [int(m.group(1)) for f in df.inputFiles() if (m := _VERSION_RE.search(f))]
         return max(versions) if versions else None
 
+    def current_version(self, table: str) -> int | None:
+        df = self._scan(table)
+        return None if df is None else self._latest(df)
+
     def read(self, table: str) -> DataFrame | None:
-        """The current content of a table, or None if it was never written."""
+        """The current content of a table, or None if it was never written.
+
+        The version filter is on the partition column, so only the current
+        version's folder is read.
+        """
         df = self._scan(table)
         if df is None:
             return None
         if VERSION not in df.columns:
             return df
-        version = self.current_version(table)
-        return df.filter(F.col(VERSION) == version).drop(VERSION)
+        return df.filter(F.col(VERSION) == self._latest(df)).drop(VERSION)
 
     # Versioned tables -------------------------------------------------------
 
