@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsight.functions.numbers import ratio_half_up
+from runsight.functions.quantiles import exact_percentile
 from runsight.operators.staging import ts
 
 RUN_METRIC_COLUMNS = [
@@ -63,18 +64,24 @@ def _days_before(as_of, days: int) -> Column:
     return ts(dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=days))
 
 
-def health_aggregates(as_of, exact_p95: bool = True) -> list[Column]:
+P95_METHODS = ("bounded", "percentile", "approx")
+
+
+def health_aggregates(as_of, p95: str = "percentile") -> list[Column]:
     """The aggregate columns of the health mart, for any grouping.
 
     ``as_of`` is a clock value, or a column when each group has its own clock.
+    ``p95`` is ``percentile`` (exact, in the aggregate), ``approx`` (bounded
+    memory, about 1/10,000 rank error) or ``bounded`` (left out here; computed
+    exactly by ``runsight.functions.quantiles`` and joined by ``model_health``).
     """
     secs = F.col("total_elapsed_seconds")
     start = F.col("start_time")
-    p95 = (
-        F.percentile(secs, F.lit(0.95))
-        if exact_p95
-        else F.percentile_approx(secs.cast("double"), F.lit(0.95), F.lit(10000))
-    )
+    p95_col = {
+        "percentile": F.percentile(secs, F.lit(0.95)),
+        "approx": F.percentile_approx(secs.cast("double"), F.lit(0.95), F.lit(10000)),
+        "bounded": F.lit(None),
+    }[p95]
     return [
         F.count(F.lit(1)).alias("total_runs"),
         _count_true(F.col("is_failure")).alias("total_failures"),
@@ -82,7 +89,7 @@ def health_aggregates(as_of, exact_p95: bool = True) -> list[Column]:
         F.avg(secs).cast("double").alias("avg_elapsed_seconds"),
         F.max(secs).cast("double").alias("max_elapsed_seconds"),
         F.min(secs).cast("double").alias("min_elapsed_seconds"),
-        p95.cast("double").alias("p95_elapsed_seconds"),
+        p95_col.cast("double").alias("p95_elapsed_seconds"),
         F.avg(F.col("gb_scanned")).cast("double").alias("avg_gb_scanned"),
         F.sum(F.col("gb_scanned")).cast("double").alias("total_gb_scanned"),
         _count_true(F.col("has_spill")).alias("spill_run_count"),
@@ -121,15 +128,29 @@ def with_health_columns(agg: DataFrame) -> DataFrame:
     )
 
 
-def model_health(runs: DataFrame, as_of, exact_p95: bool = True, by: list[str] | None = None) -> DataFrame:
+def model_health(runs: DataFrame, as_of, p95: str = "bounded", by: list[str] | None = None) -> DataFrame:
     """The 21-column health mart over run metrics of resource type ``model``.
 
     One row per model, materialization and warehouse (after any extra ``by``
     columns); NULL keys form their own group. With ``by``, ``as_of`` may name a
     column that is constant within each ``by`` group.
+
+    The default ``p95="bounded"`` computes the exact p95 without holding a
+    group's values in one buffer, so a model with a large share of all runs
+    does not overload one task; ``percentile`` uses Spark's aggregate instead.
     """
+    if p95 not in P95_METHODS:
+        raise ValueError(f"p95 must be one of {P95_METHODS}")
     by = by or []
+    keys = [*by, *HEALTH_GRAIN]
     clock = F.col(as_of) if isinstance(as_of, str) and as_of in runs.columns else as_of
     models = runs.filter(F.col("dbt_resource_type") == "model")
-    agg = models.groupBy(*by, *HEALTH_GRAIN).agg(*health_aggregates(clock, exact_p95))
+    agg = models.groupBy(*keys).agg(*health_aggregates(clock, p95))
+    if p95 == "bounded":
+        exact = exact_percentile(models, keys, "total_elapsed_seconds", 0.95, "_p95").select(
+            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_p95"
+        )
+        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+        kept = [c for c in agg.columns if c != "p95_elapsed_seconds"]
+        agg = agg.join(exact, cond, "left").select(*kept, F.col("_p95").alias("p95_elapsed_seconds"))
     return with_health_columns(agg).select(*by, *HEALTH_COLUMNS)
