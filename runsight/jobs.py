@@ -661,3 +661,10 @@ def semantic_incident_search(spark: SparkSession, data_dir: str) -> DataFrame:
     post, docs = semantic.build_semantic_index(stored)
     post, docs = store.overwrite("postings", post), store.overwrite("documents", docs)
     return semantic.semantic_search(post, docs, _requests(spark, data_dir))
+
+
+def incident_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and category: incidents and how many recurred within a day of the previous one."""
+    from runsight.operators.investigations import incident_recurrence as recurrence
+
+    return recurrence(incidents_final(spark, data_dir))

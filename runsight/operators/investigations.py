@@ -194,3 +194,37 @@ def invocation_summary(nodes: DataFrame, staged: DataFrame) -> DataFrame:
 def success_rate(successes, runs):
     """Percent of successful runs, half up to 1 place."""
     return ratio_half_up(successes * 100, runs, 1)
+
+
+def incident_recurrence(incidents: DataFrame, within_hours: int = 24) -> DataFrame:
+    """How often each model's incidents of one category recur soon after the previous one.
+
+    ``recurrences`` counts incidents that started at most ``within_hours`` after
+    the previous incident of the same model and category; a high share points
+    at a flaky or still-broken model rather than a one-off.
+
+    The previous incident is found without putting a whole (model, category)
+    group in one window partition: a window per day handles all but the first
+    incident of each day, and a window over the per-day summaries (one row per
+    day and group) supplies the last incident of the previous active day.
+    """
+    keys = ["dbt_model_name", "failure_category"]
+    dated = incidents.select(*keys, "start_time").filter(F.col("start_time").isNotNull()).withColumn(
+        "_day", F.to_date("start_time")
+    )
+    daily = dated.groupBy(*keys, "_day").agg(F.max("start_time").alias("_day_last"))
+    prev_day_last = daily.withColumn(
+        "_carry", F.lag("_day_last").over(Window.partitionBy(*keys).orderBy("_day"))
+    ).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_day").alias("_kday"), "_carry")
+    in_day = Window.partitionBy(*keys, "_day").orderBy("start_time")
+    with_prev = dated.withColumn("_prev", F.lag("start_time").over(in_day))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col("_day") == F.col("_kday")]
+    joined = with_prev.join(prev_day_last, cond, "left").withColumn("_prev", F.coalesce("_prev", "_carry"))
+    gap = F.unix_micros(F.col("start_time").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+    soon = F.col("_prev").isNotNull() & (gap <= F.lit(within_hours * 3_600_000_000))
+    return joined.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(soon).alias("recurrences"),
+        F.min("start_time").alias("first_at"),
+        F.max("start_time").alias("last_at"),
+    )

@@ -81,3 +81,17 @@ def test_month_over_month_is_null_across_a_gap(spark):
     out = {r.month: r for r in month_over_month(staged).collect()}
     assert out[dt.date(2026, 10, 1)].pct_change == 50.0
     assert out[dt.date(2026, 12, 1)].prev_avg_elapsed_seconds is None
+
+
+def test_incident_recurrence_matches_pairwise_gaps(spark):
+    from runsight.operators.investigations import incident_recurrence
+
+    d = dt.datetime
+    starts = [d(2026, 11, 1, 1), d(2026, 11, 1, 20), d(2026, 11, 2, 10), d(2026, 11, 5, 0), d(2026, 11, 5, 23, 59), d(2026, 11, 9, 0)]
+    rows = [("m1", "timeout", s) for s in starts] + [("m1", "logic_error", d(2026, 11, 1, 2)), (None, None, d(2026, 11, 1, 3)), (None, None, d(2026, 11, 1, 4))]
+    df = spark.createDataFrame(rows, "dbt_model_name string, failure_category string, start_time timestamp_ntz")
+    out = {(r.dbt_model_name, r.failure_category): r for r in incident_recurrence(df).collect()}
+    # Brute force over the sorted starts of each group.
+    assert (out[("m1", "timeout")].incidents, out[("m1", "timeout")].recurrences) == (6, 3)
+    assert out[("m1", "logic_error")].recurrences == 0
+    assert out[(None, None)].recurrences == 1
