@@ -67,40 +67,77 @@ def _days_before(as_of, days: int) -> Column:
 P95_METHODS = ("bounded", "percentile", "approx")
 
 
-def health_aggregates(as_of, p95: str = "percentile") -> list[Column]:
-    """The aggregate columns of the health mart, for any grouping.
-
-    ``as_of`` is a clock value, or a column when each group has its own clock.
-    ``p95`` is ``percentile`` (exact, in the aggregate), ``approx`` (bounded
-    memory, about 1/10,000 rank error) or ``bounded`` (left out here; computed
-    exactly by ``runsight.functions.quantiles`` and joined by ``model_health``).
-    """
-    secs = F.col("total_elapsed_seconds")
-    start = F.col("start_time")
-    p95_col = {
-        "percentile": F.percentile(secs, F.lit(0.95)),
-        "approx": F.percentile_approx(secs.cast("double"), F.lit(0.95), F.lit(10000)),
-        "bounded": F.lit(None),
-    }[p95]
+def run_counts() -> list[Column]:
+    """Runs, failures and successes; the rate is derived after aggregation."""
     return [
         F.count(F.lit(1)).alias("total_runs"),
         _count_true(F.col("is_failure")).alias("total_failures"),
         _count_true(F.col("is_success")).alias("total_successes"),
+    ]
+
+
+def duration_stats() -> list[Column]:
+    """Average, maximum and minimum elapsed seconds, failed runs included."""
+    secs = F.col("total_elapsed_seconds")
+    return [
         F.avg(secs).cast("double").alias("avg_elapsed_seconds"),
         F.max(secs).cast("double").alias("max_elapsed_seconds"),
         F.min(secs).cast("double").alias("min_elapsed_seconds"),
-        p95_col.cast("double").alias("p95_elapsed_seconds"),
+    ]
+
+
+def duration_p95(method: str = "percentile") -> list[Column]:
+    """The 95th percentile of elapsed seconds as an aggregate (``bounded`` is joined later)."""
+    secs = F.col("total_elapsed_seconds")
+    p95_col = {
+        "percentile": F.percentile(secs, F.lit(0.95)),
+        "approx": F.percentile_approx(secs.cast("double"), F.lit(0.95), F.lit(10000)),
+        "bounded": F.lit(None),
+    }[method]
+    return [p95_col.cast("double").alias("p95_elapsed_seconds")]
+
+
+def resource_stats() -> list[Column]:
+    """Average and total GB scanned, spilling runs and runs that waited in queue."""
+    return [
         F.avg(F.col("gb_scanned")).cast("double").alias("avg_gb_scanned"),
         F.sum(F.col("gb_scanned")).cast("double").alias("total_gb_scanned"),
         _count_true(F.col("has_spill")).alias("spill_run_count"),
         _count_true(F.col("had_queue_wait")).alias("queue_wait_count"),
-        F.max(start).alias("last_run_at"),
-        F.min(start).alias("first_run_at"),
+    ]
+
+
+def activity_span() -> list[Column]:
+    """Newest and oldest start times."""
+    return [F.max("start_time").alias("last_run_at"), F.min("start_time").alias("first_run_at")]
+
+
+def trailing_averages(as_of) -> list[Column]:
+    """Average elapsed seconds since 7 and 30 days before ``as_of`` (inclusive); NULL without runs."""
+    secs, start = F.col("total_elapsed_seconds"), F.col("start_time")
+    return [
         _avg_since(start, secs, _days_before(as_of, 7)).cast("double").alias("avg_elapsed_last_7d"),
         _avg_since(start, secs, _days_before(as_of, 30)).cast("double").alias("avg_elapsed_last_30d"),
     ]
 
 
+P95_METHODS = ("bounded", "percentile", "approx")
+
+
+def health_aggregates(as_of, p95: str = "percentile") -> list[Column]:
+    """The aggregate columns of the health mart, for any grouping.
+
+    ``as_of`` is a clock value, or a column when each group has its own clock.
+    ``p95`` is ``percentile`` (exact, in the aggregate), ``approx`` (bounded
+    memory, about 1/10,000 rank error) or ``bounded`` (left out here; computed
+    exactly by ``runsight.functions.quantiles`` and joined by ``model_health``).
+    """
+    return (
+        run_counts() + duration_stats() + duration_p95(p95) + resource_stats() + activity_span()
+        + trailing_averages(as_of)
+    )
+
+
 def flag_regressions(health: DataFrame, ratio: float = SLOWING_RATIO) -> DataFrame:
     """``is_slowing_down``: the 7-day average exceeds ``ratio`` x the 30-day one; never NULL."""
     slowing = F.col("avg_elapsed_last_7d") > F.col("avg_elapsed_last_30d") * F.lit(ratio)

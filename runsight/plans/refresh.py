@@ -12,7 +12,7 @@ from runsight.operators import marts, search
 from runsight.operators import samples
 from runsight.operators.quality import check_not_null, check_unique
 from runsight.plans import loads
-from runsight.plans.store import MonitorStore
+from runsight.plans.store import MonitorStore, materialize_table, materialize_view
 
 INCIDENTS = "incidents"
 RUN_METRICS = "run_metrics"
@@ -87,11 +87,10 @@ def run_project(spark: SparkSession, store: MonitorStore, history: DataFrame, or
     store.append(INCIDENTS, inc.enrich_incidents(staged, as_of))
     run_facts = store.overwrite(RUN_METRICS, marts.run_metrics(staged, store.read(INCIDENTS)))
     health = store.overwrite(MODEL_HEALTH, marts.model_health(run_facts, as_of))
-    samples.stage_orders(orders).createOrReplaceTempView("stg_order_header")
-    samples.stage_franchises(franchise).createOrReplaceTempView("stg_franchise")
-    first = store.overwrite("my_first_dbt_model", samples.first_starter_model(spark))
-    samples.second_starter_model(first).createOrReplaceTempView("my_second_dbt_model")
-    second = spark.table("my_second_dbt_model")
+    orders_view = materialize_view(samples.stage_orders(orders), "stg_order_header")
+    franchise_view = materialize_view(samples.stage_franchises(franchise), "stg_franchise")
+    first = materialize_table(store, samples.first_starter_model(spark), "my_first_dbt_model")
+    second = materialize_view(samples.second_starter_model(first), "my_second_dbt_model")
     failures = (
         check_unique(first, ["id"]).select(F.lit("unique_my_first_dbt_model_id").alias("test"))
         .unionByName(check_not_null(first, "id").select(F.lit("not_null_my_first_dbt_model_id").alias("test")))
@@ -103,8 +102,8 @@ def run_project(spark: SparkSession, store: MonitorStore, history: DataFrame, or
         ("stg_dbt_query_history", "incremental", staged),
         ("fct_dbt_run_metrics", "table", run_facts),
         ("fct_dbt_model_health", "table", health),
-        ("stg_order_header", "view", spark.table("stg_order_header")),
-        ("stg_franchise", "view", spark.table("stg_franchise")),
+        ("stg_order_header", "view", orders_view),
+        ("stg_franchise", "view", franchise_view),
         ("my_first_dbt_model", "table", first),
         ("my_second_dbt_model", "view", second),
     ]

@@ -151,3 +151,14 @@ class MonitorStore:
             .parquet(self.path(table))
         )
         return self.read(table)
+
+
+def materialize_table(store: MonitorStore, df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` with ``df`` (as a new version) and return it read back."""
+    return store.overwrite(name, df)
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` under ``name`` for SQL in this session; nothing is computed."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
