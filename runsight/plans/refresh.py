@@ -38,25 +38,27 @@ def rewrite_pass(store: MonitorStore) -> DataFrame:
     return store.overwrite(INCIDENTS, inc.rewrite_summaries(store.read(INCIDENTS)))
 
 
-def rebuild_marts(store: MonitorStore, as_of) -> DataFrame:
+def rebuild_marts(store: MonitorStore, as_of, incidents: DataFrame | None = None) -> DataFrame:
     """Overwrite run metrics and model health from the stored staged runs and incidents."""
-    runs = store.overwrite(RUN_METRICS, marts.run_metrics(loads.read_staged(store), store.read(INCIDENTS)))
+    incidents = store.read(INCIDENTS) if incidents is None else incidents
+    runs = store.overwrite(RUN_METRICS, marts.run_metrics(loads.read_staged(store), incidents))
     return store.overwrite(MODEL_HEALTH, marts.model_health(runs, as_of))
 
 
-def build_index(store: MonitorStore) -> DataFrame:
+def build_index(store: MonitorStore, incidents: DataFrame | None = None) -> DataFrame:
     """Build the search index over the stored incidents from scratch."""
-    post, docs = search.build_search_index(store.read(INCIDENTS))
+    post, docs = search.build_search_index(store.read(INCIDENTS) if incidents is None else incidents)
     store.overwrite(DOCUMENTS, docs)
     return store.overwrite(POSTINGS, post)
 
 
-def refresh_index(store: MonitorStore) -> DataFrame:
+def refresh_index(store: MonitorStore, incidents: DataFrame | None = None) -> DataFrame:
     """Bring the index up to date with the stored incidents, re-tokenising only what changed."""
+    incidents = store.read(INCIDENTS) if incidents is None else incidents
     post, docs = store.read(POSTINGS), store.read(DOCUMENTS)
     if post is None or docs is None:
-        return build_index(store)
-    new_post, new_docs = search.refresh_index(post, docs, store.read(INCIDENTS))
+        return build_index(store, incidents)
+    new_post, new_docs = search.refresh_index(post, docs, incidents)
     store.overwrite(DOCUMENTS, new_docs)
     return store.overwrite(POSTINGS, new_post)
 

@@ -22,6 +22,7 @@ from runsight.plans.store import MonitorStore
 from runsight.sources import QUERY_HISTORY_SCHEMA
 
 HOURLY_LOAD = "warehouse_hourly_load"
+STREAM_INCIDENTS = "incidents_by_day"
 LOAD_KEYS = ["warehouse_name", "run_hour"]
 
 
@@ -68,25 +69,46 @@ def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: int | None = Non
     return keys
 
 
-def upsert_incidents(store: MonitorStore, keys: DataFrame, clock=None) -> None:
+def read_incidents(store: MonitorStore) -> DataFrame | None:
+    """The active streamed incidents, in the incidents table's columns."""
+    df = store.read(STREAM_INCIDENTS)
+    return None if df is None else df.filter(F.col("_active")).select(*inc.INCIDENT_COLUMNS)
+
+
+def upsert_incidents(store: MonitorStore, keys: DataFrame, clock=None, final_summaries: bool = False) -> None:
     """Re-derive the incidents of statements whose stored row changed.
 
     A statement whose final row is no longer a candidate loses its incident; an
     updated one keeps the time it was first emitted. Only changed rows reach the
     classifier and fix model, so each incident version is enriched once.
+
+    Incidents are stored partitioned by the day they started and upserted like
+    staged runs, so a micro-batch rewrites only the days it touches. A removed
+    incident stays as an inactive row, which keeps its day's partition from
+    ever becoming empty (and so stale) under dynamic partition overwrite.
     """
     staged = loads.read_staged(store).join(keys, "query_id", "left_semi")
-    stored = store.read(refresh.INCIDENTS)
     fresh = inc.enrich(inc.select_incidents(staged), clock)
-    if stored is None:
-        store.overwrite(refresh.INCIDENTS, fresh)
-        return
-    first_seen = stored.select("query_id", F.col("enriched_at").alias("_first"))
-    fresh = fresh.join(first_seen, "query_id", "left").withColumn(
-        "enriched_at", F.coalesce(F.col("_first"), F.col("enriched_at"))
-    ).select(*inc.INCIDENT_COLUMNS)
-    kept = stored.join(keys, "query_id", "left_anti").select(*inc.INCIDENT_COLUMNS)
-    store.overwrite(refresh.INCIDENTS, kept.unionByName(fresh))
+    if final_summaries:
+        fresh = inc.rewrite_summaries(fresh)
+    stored = store.read(STREAM_INCIDENTS)
+    if stored is not None:
+        first_seen = stored.select("query_id", F.col("enriched_at").alias("_first"))
+        fresh = fresh.join(first_seen, "query_id", "left").withColumn(
+            "enriched_at", F.coalesce(F.col("_first"), F.col("enriched_at"))
+        ).select(*inc.INCIDENT_COLUMNS)
+    rows = fresh.withColumn("_active", F.lit(True))
+    if stored is not None:
+        gone = (
+            stored.filter(F.col("_active"))
+            .join(keys, "query_id", "left_semi")
+            .join(fresh.select("query_id"), "query_id", "left_anti")
+            .select(*inc.INCIDENT_COLUMNS)
+            .withColumn("_active", F.lit(False))
+        )
+        rows = rows.unionByName(gone)
+    day = F.coalesce(F.to_date("start_time"), F.lit("1970-01-01").cast("date"))
+    store.upsert(STREAM_INCIDENTS, rows.withColumn("incident_date", day), "incident_id", "incident_date")
 
 
 def upsert_hourly_load(store: MonitorStore, keys: DataFrame) -> None:
@@ -129,7 +151,7 @@ def stream_new_incidents(store: MonitorStore, stream: DataFrame, checkpoint: str
         upsert_incidents(store, keys)
 
     _run(stream, handle, checkpoint)
-    return store.read(refresh.INCIDENTS)
+    return read_incidents(store)
 
 
 def stream_warehouse_hourly_load(store: MonitorStore, stream: DataFrame, checkpoint: str) -> DataFrame:
@@ -148,10 +170,10 @@ def stream_monitor(store: MonitorStore, stream: DataFrame, checkpoint: str, as_o
 
     def handle(batch: DataFrame, epoch: int) -> None:
         keys = upsert_staged(store, batch, epoch)
-        upsert_incidents(store, keys)
-        refresh.rewrite_pass(store)
-        refresh.rebuild_marts(store, as_of)
-        refresh.refresh_index(store)
+        upsert_incidents(store, keys, final_summaries=True)
+        incidents = read_incidents(store)
+        refresh.rebuild_marts(store, as_of, incidents)
+        refresh.refresh_index(store, incidents)
 
     _run(stream, handle, checkpoint)
     return store.read(refresh.MODEL_HEALTH)

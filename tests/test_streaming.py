@@ -71,3 +71,18 @@ def test_restart_from_checkpoint_changes_nothing(spark):
     assert sorted(first) == sorted(again)
     totals = {(r.warehouse_name, r.run_hour): r.statements for r in first}
     assert totals[("WH", T0.replace(minute=0))] == 2
+
+
+def test_incident_is_withdrawn_when_the_final_record_is_clean(spark):
+    root = f"{work_root(spark)}/runsight-test-withdraw-{uuid.uuid4().hex}"
+    early = record("z", start=T0, status="RUNNING", elapsed_ms=None, end=None, bytes_spilled_to_local_storage=7)
+    early["end_time"] = None
+    final = record("z", start=T0, status="SUCCESS", elapsed_ms=2000)
+    other = record("y", start=T0, status="FAIL", error_message="Out of memory")
+    history(spark, [early, other]).coalesce(1).write.parquet(f"{root}/in/part0")
+    history(spark, [final]).coalesce(1).write.parquet(f"{root}/in/part1")
+    store = MonitorStore(spark, f"{root}/store")
+    got = monitor.stream_new_incidents(
+        store, monitor.read_history_stream(spark, f"{root}/in/*", files_per_batch=1), f"{root}/checkpoint"
+    )
+    assert {r.query_id: r.failure_category for r in got.collect()} == {"y": "warehouse_too_small"}
