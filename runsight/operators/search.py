@@ -170,7 +170,15 @@ def search(post: DataFrame, docs: DataFrame, parsed: DataFrame, analyzer=tokens)
         .filter(_filter_match())
     )
     w = Window.partitionBy("spec_id").orderBy(F.col("score").desc(), F.col("incident_id").asc())
-    top = filtered.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("spec_limit"))
+    # A constant bound lets Spark keep only the top rows per spec in each map task
+    # (a partial window group limit before the shuffle), so a query that matches
+    # every document never sends all of its matches to one task.
+    bound = valid.agg(F.max("req_limit")).first()[0] or 0
+    top = (
+        filtered.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= F.lit(int(bound)))
+        .filter(F.col("rank") <= F.col("spec_limit"))
+    )
     per_request = valid.withColumn(
         "spec_id", F.sha2(F.to_json(F.struct(*spec_cols)), 256)
     ).select("request_id", "spec_id", "req_limit")
