@@ -668,3 +668,10 @@ def incident_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.operators.investigations import incident_recurrence as recurrence
 
     return recurrence(incidents_final(spark, data_dir))
+
+
+def warehouse_right_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spill and queue rates per warehouse and size over the whole log, to judge resizes."""
+    from runsight.operators.investigations import warehouse_right_sizing as sizing
+
+    return sizing(staged_all(spark, data_dir))

@@ -228,3 +228,29 @@ def incident_recurrence(incidents: DataFrame, within_hours: int = 24) -> DataFra
         F.min("start_time").alias("first_at"),
         F.max("start_time").alias("last_at"),
     )
+
+
+def warehouse_right_sizing(staged: DataFrame) -> DataFrame:
+    """Per warehouse and size: how its statements behaved while it had that size.
+
+    Spill and queue-wait rates (percent, half up to 1 place), failures, average
+    duration, data scanned and the first and last time the size was seen,
+    so a resize can be judged by comparing a warehouse's rows before and after.
+    One map-side-combined aggregation over the staged runs.
+    """
+    agg = staged.groupBy("warehouse_name", "warehouse_size").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.count_if(F.coalesce(F.col("has_spill"), F.lit(False))).alias("spilled"),
+        F.count_if(F.coalesce(F.col("had_queue_wait"), F.lit(False))).alias("queued"),
+        F.count_if(F.coalesce(F.col("execution_status") == "FAIL", F.lit(False))).alias("failures"),
+        F.avg("total_elapsed_seconds").cast("double").alias("avg_elapsed_seconds"),
+        F.sum("gb_scanned").cast("decimal(28,2)").alias("total_gb_scanned"),
+        F.min("start_time").alias("first_seen"),
+        F.max("start_time").alias("last_seen"),
+    )
+    return agg.withColumns(
+        {
+            "spill_rate_pct": ratio_half_up(F.col("spilled") * 100, F.col("statements"), 1).cast("double"),
+            "queue_rate_pct": ratio_half_up(F.col("queued") * 100, F.col("statements"), 1).cast("double"),
+        }
+    )

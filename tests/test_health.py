@@ -95,3 +95,18 @@ def test_incident_recurrence_matches_pairwise_gaps(spark):
     assert (out[("m1", "timeout")].incidents, out[("m1", "timeout")].recurrences) == (6, 3)
     assert out[("m1", "logic_error")].recurrences == 0
     assert out[(None, None)].recurrences == 1
+
+
+def test_warehouse_right_sizing_splits_by_size(spark):
+    from runsight.operators.investigations import warehouse_right_sizing
+
+    d = dt.datetime
+    rows = [record("1", start=d(2026, 11, 1), warehouse_size="Small", bytes_spilled_to_local_storage=1),
+            record("2", start=d(2026, 11, 2), warehouse_size="Small"),
+            record("3", start=d(2026, 11, 3), warehouse_size="Small", queued_overload_time=31_000),
+            record("4", start=d(2026, 11, 20), warehouse_size="Large", status="FAIL")]
+    staged = staging.stage_runs(history(spark, rows), days=None)
+    out = {r.warehouse_size: r for r in warehouse_right_sizing(staged).collect()}
+    small, large = out["Small"], out["Large"]
+    assert (small.statements, small.spill_rate_pct, small.queue_rate_pct, small.failures) == (3, 33.3, 33.3, 0)
+    assert (large.statements, large.failures, large.first_seen) == (1, 1, d(2026, 11, 20))
