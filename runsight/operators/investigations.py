@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runsight.functions.numbers import ratio_half_up
 from runsight.operators.marts import HEALTH_GRAIN
-from runsight.operators.staging import ts
+from runsight.operators.staging import micros_between, ts
 
 
 def month_over_month(runs: DataFrame) -> DataFrame:
@@ -220,7 +220,7 @@ def incident_recurrence(incidents: DataFrame, within_hours: int = 24) -> DataFra
     with_prev = dated.withColumn("_prev", F.lag("start_time").over(in_day))
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col("_day") == F.col("_kday")]
     joined = with_prev.join(prev_day_last, cond, "left").withColumn("_prev", F.coalesce("_prev", "_carry"))
-    gap = F.unix_micros(F.col("start_time").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+    gap = micros_between(F.col("_prev"), F.col("start_time"))
     soon = F.col("_prev").isNotNull() & (gap <= F.lit(within_hours * 3_600_000_000))
     return joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("incidents"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsight.functions.tags import parse_tag, reject_reason
-from runsight.operators.staging import ts
+from runsight.operators.staging import micros_between, ts
 
 
 def check_unique(df: DataFrame, columns: list[str], count_name: str = "occurrences") -> DataFrame:
@@ -70,5 +70,5 @@ def history_freshness(history: DataFrame, as_of) -> DataFrame:
         F.max("start_time").alias("latest_start_time"),
         F.max("end_time").alias("latest_end_time"),
     )
-    lag = (F.unix_micros(clock.cast("timestamp")) - F.unix_micros(F.col("latest_end_time").cast("timestamp"))) / 60e6
+    lag = micros_between(F.col("latest_end_time"), clock) / F.lit(60e6)
     return agg.withColumn("lag_minutes", lag.cast("double"))

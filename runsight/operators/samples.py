@@ -14,7 +14,9 @@ def stage_orders(order_header: DataFrame) -> DataFrame:
     """Orders with a positive total (NULL totals drop out) and their order month."""
     return order_header.filter(F.col("order_total") > 0).select(
         "order_id", "truck_id", "location_id", "customer_id", "order_channel", "order_ts",
-        F.date_trunc("month", F.col("order_ts")).cast("timestamp_ntz").alias("order_month"),
+        F.make_timestamp_ntz(
+            F.year("order_ts"), F.month("order_ts"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+        ).alias("order_month"),
         "order_amount", "order_total",
     )
 

@@ -56,10 +56,20 @@ _TAG = "_tag"
 
 
 def ts(value: str | dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
+    """A ``timestamp_ntz`` literal, built from text so the session time zone plays no part."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_of(t: Column) -> Column:
+    """A ``timestamp_ntz`` cut to its hour, from its fields, so the session time zone plays no part."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``), independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def load_initial(history: DataFrame, as_of, days: int = FIRST_LOAD_DAYS) -> DataFrame:
@@ -128,7 +138,7 @@ def bucket_run_times(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "run_date": F.to_date(start),
-            "run_hour": F.date_trunc("hour", start).cast("timestamp_ntz"),
+            "run_hour": hour_of(start),
         }
     )
 
@@ -163,7 +173,7 @@ def staged_expressions() -> dict[str, Column]:
     exprs["has_spill"] = (F.col("bytes_spilled_to_local_storage") > 0) | (F.col("bytes_spilled_to_remote_storage") > 0)
     exprs["had_queue_wait"] = secs["queued_overload_seconds"] > QUEUE_WAIT_SECONDS
     exprs["run_date"] = F.to_date(F.col("start_time"))
-    exprs["run_hour"] = F.date_trunc("hour", F.col("start_time")).cast("timestamp_ntz")
+    exprs["run_hour"] = hour_of(F.col("start_time"))
     return exprs
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsight.operators.staging import STAGED_COLUMNS, latest_record, stage_records, stage_runs, ts
+from runsight.operators.staging import STAGED_COLUMNS, latest_record, micros_between, stage_records, stage_runs, ts
 from runsight.plans.store import MonitorStore
 
 STAGED = "staged_runs"
@@ -110,7 +110,7 @@ def replay_hourly(
     mark0 = high_water_mark(store)
     arrived = arrival_time()
     window = history.filter((arrived >= ts(start)) & (arrived < ts(end)))
-    hours_in = F.floor((F.unix_micros(arrived.cast("timestamp")) - F.unix_micros(ts(start).cast("timestamp"))) / 3_600_000_000)
+    hours_in = F.floor(micros_between(ts(start), arrived) / F.lit(3_600_000_000))
     seen = stage_records(window).withColumn("_cycle", hours_in.cast("bigint"))
     per_cycle = seen.groupBy("_cycle").agg(F.max("start_time").alias("_cycle_max"))
     # One row per hour of the replay, so this window is small whatever the log size.
