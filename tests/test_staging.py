@@ -98,3 +98,22 @@ def test_staging_job_matches_duckdb_sql(spark, sf001):
 
     assert len(got_rows) == len(expected)
     assert sorted(got_rows, key=key) == sorted(expected, key=key)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from runsight.operators.quality import history_freshness
+
+    # 2026-11-01 01:30 happens twice in New York; naive timestamps must not care.
+    rows = [record("a", start=dt.datetime(2026, 11, 1, 1, 30)), record("b", start=dt.datetime(2026, 11, 30, 23, 59))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    out = {}
+    try:
+        for tz in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            log = history(spark, rows)
+            staged_rows = sorted(tuple(r) for r in staging.stage_runs(log, AS_OF).select("query_id", "run_hour", "run_date").collect())
+            out[tz] = (staged_rows, history_freshness(log, AS_OF).first().lag_minutes)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out["UTC"] == out["America/New_York"]
+    assert out["UTC"][0][0][1] == dt.datetime(2026, 11, 1, 1, 0)
