@@ -112,6 +112,6 @@ def run_metric_rollup(runs: DataFrame, dimensions: list[str] | None = None, meas
 
 def run_metric_trend(runs: DataFrame, measures: list[str] | None = None, grain: str = "day") -> DataFrame:
     """The run measures along ``run_date`` at a day, week or month grain; days without runs have no row."""
-    period = F.col("run_date") if grain == "day" else F.date_trunc(grain, F.col("run_date")).cast("date")
+    period = F.col("run_date") if grain == "day" else F.trunc(F.col("run_date"), grain)
     out = run_metric_rollup(runs.withColumn("run_date", period), ["run_date"], measures)
     return out.orderBy("run_date")

@@ -77,22 +77,61 @@ def refresh_cycle(store: MonitorStore, history: DataFrame, as_of, lookback=dt.ti
     return health
 
 
+# Each project model with its materialization and the models it reads.
+PROJECT_MODELS = {
+    "stg_dbt_query_history": ("incremental", []),
+    "dbt_pipeline_incidents": ("table", ["stg_dbt_query_history"]),
+    "fct_dbt_run_metrics": ("table", ["stg_dbt_query_history", "dbt_pipeline_incidents"]),
+    "fct_dbt_model_health": ("table", ["fct_dbt_run_metrics"]),
+    "stg_order_header": ("view", []),
+    "stg_franchise": ("view", []),
+    "my_first_dbt_model": ("table", []),
+    "my_second_dbt_model": ("view", ["my_first_dbt_model"]),
+}
+# Models whose rows the run reports; the incidents table is built but not listed.
+REPORTED_MODELS = [
+    "stg_dbt_query_history", "fct_dbt_run_metrics", "fct_dbt_model_health", "stg_order_header",
+    "stg_franchise", "my_first_dbt_model", "my_second_dbt_model",
+]
+
+
+def build_order(models: dict = PROJECT_MODELS) -> list[str]:
+    """Models in an order where every model comes after the models it reads."""
+    from graphlib import TopologicalSorter
+
+    return list(TopologicalSorter({name: deps for name, (_, deps) in models.items()}).static_order())
+
+
 def run_project(spark: SparkSession, store: MonitorStore, history: DataFrame, orders: DataFrame,
                 franchise: DataFrame, as_of) -> DataFrame:
     """Build every model in dependency order and report the rows each one holds.
 
-    Staging comes first, then incidents (which the run-metrics mart reads), then
-    the marts; the sample sources and starter models are independent. Data tests
-    run after their models and their failures are stored.
+    Data tests run after their models and their failures are stored.
     """
-    staged = loads.first_load(store, history, as_of)
-    store.append(INCIDENTS, inc.enrich_incidents(staged, as_of))
-    run_facts = store.overwrite(RUN_METRICS, marts.run_metrics(staged, store.read(INCIDENTS)))
-    health = store.overwrite(MODEL_HEALTH, marts.model_health(run_facts, as_of))
-    orders_view = materialize_view(samples.stage_orders(orders), "stg_order_header")
-    franchise_view = materialize_view(samples.stage_franchises(franchise), "stg_franchise")
-    first = materialize_table(store, samples.first_starter_model(spark), "my_first_dbt_model")
-    second = materialize_view(samples.second_starter_model(first), "my_second_dbt_model")
+    builders = {
+        "stg_dbt_query_history": lambda built: loads.first_load(store, history, as_of),
+        "dbt_pipeline_incidents": lambda built: store.append(
+            INCIDENTS, inc.enrich_incidents(built["stg_dbt_query_history"], as_of)
+        ),
+        "fct_dbt_run_metrics": lambda built: store.overwrite(
+            RUN_METRICS, marts.run_metrics(built["stg_dbt_query_history"], built["dbt_pipeline_incidents"])
+        ),
+        "fct_dbt_model_health": lambda built: store.overwrite(
+            MODEL_HEALTH, marts.model_health(built["fct_dbt_run_metrics"], as_of)
+        ),
+        "stg_order_header": lambda built: materialize_view(samples.stage_orders(orders), "stg_order_header"),
+        "stg_franchise": lambda built: materialize_view(samples.stage_franchises(franchise), "stg_franchise"),
+        "my_first_dbt_model": lambda built: materialize_table(
+            store, samples.first_starter_model(spark), "my_first_dbt_model"
+        ),
+        "my_second_dbt_model": lambda built: materialize_view(
+            samples.second_starter_model(built["my_first_dbt_model"]), "my_second_dbt_model"
+        ),
+    }
+    built: dict[str, DataFrame] = {}
+    for name in build_order():
+        built[name] = builders[name](built)
+    first, second = built["my_first_dbt_model"], built["my_second_dbt_model"]
     failures = (
         check_unique(first, ["id"]).select(F.lit("unique_my_first_dbt_model_id").alias("test"))
         .unionByName(check_not_null(first, "id").select(F.lit("not_null_my_first_dbt_model_id").alias("test")))
@@ -100,20 +139,11 @@ def run_project(spark: SparkSession, store: MonitorStore, history: DataFrame, or
         .unionByName(check_not_null(second, "id").select(F.lit("not_null_my_second_dbt_model_id").alias("test")))
     )
     store.overwrite("test_failures", failures)
-    built = [
-        ("stg_dbt_query_history", "incremental", staged),
-        ("fct_dbt_run_metrics", "table", run_facts),
-        ("fct_dbt_model_health", "table", health),
-        ("stg_order_header", "view", orders_view),
-        ("stg_franchise", "view", franchise_view),
-        ("my_first_dbt_model", "table", first),
-        ("my_second_dbt_model", "view", second),
-    ]
     counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("model"), F.lit(mat).alias("materialization"), "row_count"
+        built[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("model"), F.lit(PROJECT_MODELS[name][0]).alias("materialization"), "row_count"
         )
-        for name, mat, df in built
+        for name in REPORTED_MODELS
     ]
     return samples.union_all(*counts)
 

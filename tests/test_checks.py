@@ -58,3 +58,12 @@ def test_stage_orders_and_franchises(spark, sf001):
     assert fr.filter("franchise_owner_name is null").count() == scan_source(spark, sf001, "franchise").filter(
         "first_name is null or last_name is null"
     ).count()
+
+
+def test_build_order_respects_dependencies():
+    from runsight.plans.refresh import PROJECT_MODELS, build_order
+
+    order = build_order()
+    assert sorted(order) == sorted(PROJECT_MODELS)
+    for name, (_, deps) in PROJECT_MODELS.items():
+        assert all(order.index(d) < order.index(name) for d in deps)
