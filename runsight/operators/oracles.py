@@ -21,6 +21,9 @@ def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def with_staged_runs(name: str) -> str:
-    """``<name>.sql`` with ``staged_runs`` defined as the first-load staging SQL."""
-    return f"WITH staged_runs AS (\n{_body(sql('staged_runs'))}\n)\n{_body(sql(name))}"
+def with_staged_runs(name: str, *more: str) -> str:
+    """``<name>.sql`` with ``staged_runs`` (the first-load staging SQL) and any further
+    named ``.sql`` files defined as common table expressions, in order."""
+    ctes = ["staged_runs", *more]
+    defs = ",\n".join(f"{c} AS (\n{_body(sql(c))}\n)" for c in ctes)
+    return f"WITH {defs}\n{_body(sql(name))}"

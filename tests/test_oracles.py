@@ -16,6 +16,11 @@ CASES = [
     ("stage_franchises", oracles.sql("staged_franchises")),
     ("check_not_null_keys", oracles.with_staged_runs("staged_without_tags")),
     ("warehouse_load_by_hour", oracles.with_staged_runs("hourly_warehouse_load")),
+    ("inspect_raw_history", oracles.sql("raw_history")),
+    ("failures_last_7_days", oracles.with_staged_runs("recent_failures_per_model")),
+    ("classify_incident_categories", oracles.with_staged_runs("incident_categories")),
+    ("failures_by_category", oracles.with_staged_runs("failed_runs_by_category", "incident_categories")),
+    ("timeout_count_last_7_days", oracles.with_staged_runs("recent_timeouts", "incident_categories")),
 ]
 
 
