@@ -1,0 +1,6 @@
+-- The two first-draft summaries of each incident (DuckDB SQL over the CTEs staged_runs and incident_descriptions).
+SELECT d.query_id,
+       'Incident for dbt model ' || coalesce(s.dbt_model_name, 'unknown')
+       || '. Category will be classified as AI_CLASSIFY result. ' || d.incident_description AS incident_summary,
+       d.incident_description AS hourly_summary
+FROM incident_descriptions d JOIN staged_runs s ON s.query_id = d.query_id

@@ -1,0 +1,2 @@
+-- Descriptions of failed statements (DuckDB SQL over the CTE incident_descriptions).
+SELECT query_id, incident_description FROM incident_descriptions WHERE failed

@@ -1,0 +1,5 @@
+-- The fix instruction followed by each incident's description (DuckDB SQL over the CTE incident_descriptions).
+SELECT query_id,
+       'You are a senior data engineer reviewing a dbt pipeline incident. Read the following incident description and write a clear, actionable fix suggestion in 2-3 sentences. Be specific about what to check and what to change. Do not repeat the incident back. Write only the fix suggestion. Incident: '
+       || incident_description AS prompt
+FROM incident_descriptions

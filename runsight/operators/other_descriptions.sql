@@ -1,0 +1,2 @@
+-- Descriptions of slow or spilling statements that did not fail (DuckDB SQL over the CTE incident_descriptions).
+SELECT query_id, incident_description FROM incident_descriptions WHERE NOT coalesce(failed, false)
