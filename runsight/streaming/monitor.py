@@ -23,6 +23,7 @@ from runsight.sources import QUERY_HISTORY_SCHEMA
 
 HOURLY_LOAD = "warehouse_hourly_load"
 STREAM_INCIDENTS = "incidents_by_day"
+STREAM_RUN_METRICS = "run_metrics_by_day"
 LOAD_KEYS = ["warehouse_name", "run_hour"]
 
 
@@ -75,6 +76,14 @@ def read_incidents(store: MonitorStore) -> DataFrame | None:
     return None if df is None else df.filter(F.col("_active")).select(*inc.INCIDENT_COLUMNS)
 
 
+def incidents_or_empty(store: MonitorStore) -> DataFrame:
+    """The active streamed incidents, or an empty frame of the same shape before the first one."""
+    found = read_incidents(store)
+    if found is not None:
+        return found
+    return inc.enrich(inc.select_incidents(loads.read_staged(store).filter(F.lit(False))), None)
+
+
 def upsert_incidents(store: MonitorStore, keys: DataFrame, clock=None, final_summaries: bool = False) -> None:
     """Re-derive the incidents of statements whose stored row changed.
 
@@ -124,6 +133,41 @@ def upsert_hourly_load(store: MonitorStore, keys: DataFrame) -> None:
     store.overwrite(HOURLY_LOAD, kept.select(*fresh.columns).unionByName(fresh))
 
 
+def _grain_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    keys = marts.HEALTH_GRAIN
+    renamed = right.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)])
+    cond = [F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(keys)]
+    return left.join(renamed, cond, how).select(*left.columns)
+
+
+def upsert_marts(store: MonitorStore, keys: DataFrame, as_of, epoch: int | None = None) -> DataFrame:
+    """Bring both marts up to date for the statements a micro-batch changed.
+
+    Run metrics of those statements are upserted by day; health rows are
+    recomputed only for the grains the statements belong to, before or after
+    the change, from all stored runs of those grains. The touched grains are
+    recorded under the batch's epoch, so a replay recomputes the same grains.
+    """
+    staged = loads.read_staged(store).join(keys, "query_id", "left_semi")
+    incidents = incidents_or_empty(store)
+    fresh_runs = marts.run_metrics(staged, incidents.join(keys, "query_id", "left_semi"))
+    name = f"touched_grains_{epoch}" if epoch is not None else "touched_grains"
+    touched = store.read(name) if epoch is not None else None
+    if touched is None:
+        grains = fresh_runs.select(*marts.HEALTH_GRAIN)
+        stored_runs = store.read(STREAM_RUN_METRICS)
+        if stored_runs is not None:
+            grains = grains.unionByName(stored_runs.join(keys, "query_id", "left_semi").select(*marts.HEALTH_GRAIN))
+        touched = store.overwrite(name, grains.distinct())
+    store.upsert(STREAM_RUN_METRICS, fresh_runs, "query_id", "run_date")
+    runs = store.read(STREAM_RUN_METRICS).select(*marts.RUN_METRIC_COLUMNS, "failure_category")
+    health = marts.model_health(_grain_match(runs, touched, "left_semi"), as_of)
+    stored_health = store.read(refresh.MODEL_HEALTH)
+    if stored_health is not None:
+        health = _grain_match(stored_health, touched, "left_anti").select(*marts.HEALTH_COLUMNS).unionByName(health)
+    return store.overwrite(refresh.MODEL_HEALTH, health)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -166,14 +210,17 @@ def stream_warehouse_hourly_load(store: MonitorStore, stream: DataFrame, checkpo
 
 
 def stream_monitor(store: MonitorStore, stream: DataFrame, checkpoint: str, as_of) -> DataFrame:
-    """The whole refresh cycle per micro-batch: staged runs, incidents, summaries, marts, index."""
+    """The whole refresh cycle per micro-batch: staged runs, incidents, summaries, marts, index.
+
+    Every step touches only what the batch changed: days of staged runs,
+    incidents and run metrics, and the health grains of changed statements.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         keys = upsert_staged(store, batch, epoch)
         upsert_incidents(store, keys, final_summaries=True)
-        incidents = read_incidents(store)
-        refresh.rebuild_marts(store, as_of, incidents)
-        refresh.refresh_index(store, incidents)
+        upsert_marts(store, keys, as_of, epoch)
+        refresh.refresh_index(store, incidents_or_empty(store))
 
     _run(stream, handle, checkpoint)
     return store.read(refresh.MODEL_HEALTH)

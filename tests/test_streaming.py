@@ -86,3 +86,17 @@ def test_incident_is_withdrawn_when_the_final_record_is_clean(spark):
         store, monitor.read_history_stream(spark, f"{root}/in/*", files_per_batch=1), f"{root}/checkpoint"
     )
     assert {r.query_id: r.failure_category for r in got.collect()} == {"y": "warehouse_too_small"}
+
+
+def test_stream_monitor_health_equals_batch_health(spark):
+    from runsight.operators import marts
+
+    batch, health, store, _ = run(spark, [[0, 4], [2, 3, 5], [1]], lambda st, sm, cp: monitor.stream_monitor(st, sm, cp, "2026-12-01 00:00:00"))
+    staged = staging.stage_runs(batch, days=None)
+    expected = marts.model_health(marts.run_metrics(staged, inc.enrich_incidents(staged, None)), "2026-12-01 00:00:00")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*marts.HEALTH_COLUMNS).collect()), key=lambda t: tuple(str(v) for v in t))
+
+    assert rows(health) == rows(expected)
+    assert {r.query_id for r in monitor.read_incidents(store).collect()} == {"a", "b", "d"}
