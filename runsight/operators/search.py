@@ -22,6 +22,7 @@ from runsight.functions.tags import looks_like_object
 K1 = 1.2
 B = 0.75
 DEFAULT_LIMIT = 5
+SALT_BUCKETS = 16
 
 # Tokens: maximal runs of Unicode letters and digits, after lower-casing.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -150,9 +151,15 @@ def search(post: DataFrame, docs: DataFrame, parsed: DataFrame, analyzer=tokens)
         "spec_id", F.explode(F.array_distinct(analyzer(F.col("query")))).alias("term")
     )
     stats = term_stats(post, docs)
+    # Words every summary contains have postings for every document. Salting the join
+    # spreads each term's postings over SALT_BUCKETS partitions; the request side, a
+    # few terms per distinct query, is repeated once per bucket.
+    salted_post = post.withColumn("_salt", F.pmod(F.xxhash64("incident_id"), F.lit(SALT_BUCKETS)))
+    salted_terms = query_terms.join(stats.select("term", "idf", "avgdl"), "term").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALT_BUCKETS - 1).cast("bigint")))
+    )
     scored = (
-        query_terms.join(stats.select("term", "idf", "avgdl"), "term")
-        .join(post, "term")
+        salted_terms.join(salted_post, ["term", "_salt"])
         .withColumn(
             "part",
             F.col("idf")
