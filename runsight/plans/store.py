@@ -24,18 +24,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runsight.plans.workspace import work_root
+
 VERSION = "version"
 _VERSION_RE = re.compile(r"/version=(\d+)/")
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (set by the cluster)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by all executors")
-    return root.rstrip("/")
-
-
 class MonitorStore:
     """A folder of monitor tables; one writer at a time."""
 
