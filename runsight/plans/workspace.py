@@ -17,12 +17,17 @@ def work_root(spark: SparkSession) -> str:
     return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder in the shared folder that no job has used."""
+    return f"{work_root(spark)}/runsight/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder and return it read back.
 
     This cuts the lineage: a lost executor costs no more than the tasks that
     read the files, and steps that use the rows several times compute them once.
     """
-    path = f"{work_root(df.sparkSession)}/runsight/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = new_folder(df.sparkSession, name)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
