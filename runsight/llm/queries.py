@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsight.llm import decontamination, digest_merge, license_scan, shard_packing, source_mixing, subword_quality
+from runsight.llm import decontamination, digest_merge, license_scan, shard_packing, shingle_join, source_mixing, subword_quality, token_files
+from runsight.plans.workspace import new_folder
 from runsight.sources import table_path
 
 SHARDS = 40
+#: The tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends each document.
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_TEXT = 2
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +80,18 @@ def scan_corpus_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and report each document's place, size and checksum."""
+    path = new_folder(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    token_files.write_token_files(documents(spark, data_dir), path, tokenizer, END_OF_TEXT)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal texts that every document belongs to."""
+    return shingle_join.link_similar(documents(spark, data_dir))
