@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsight.llm import decontamination, digest_merge, license_scan, shard_packing, shingle_join, source_mixing, subword_quality, token_files
+from runsight.llm import decontamination, digest_merge, license_scan, repeated_spans, shard_packing, shingle_join, source_mixing, subword_quality, token_files
 from runsight.plans.workspace import new_folder
 from runsight.sources import table_path
 
@@ -95,3 +95,8 @@ def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal texts that every document belongs to."""
     return shingle_join.link_similar(documents(spark, data_dir))
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes that occur earlier."""
+    return repeated_spans.remove_repeats(documents(spark, data_dir)).drop("kept")
