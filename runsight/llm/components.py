@@ -14,6 +14,11 @@ def _to_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(low.select("a", F.least("a", "low").alias("low")), "a")
 
 
+def _state(edges: DataFrame) -> tuple:
+    """A checksum of the edges, equal only if nothing changed."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (``a``, ``b``) can reach: columns ``node`` and ``component``.
 
@@ -24,14 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     kept = F.col("a") > F.col("b")
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter(kept).distinct()
-    before = None
+    edges = written(edges, "component-edges")
+    before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _to_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         smaller = _to_smallest(larger)
         pairs = F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
         edges = written(smaller.select(pairs.alias("p")).select("p.*").filter(kept).distinct(), "component-edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        state = _state(edges)
         if state == before:
             break
         before = state

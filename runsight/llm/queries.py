@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsight.llm import decontamination, digest_merge, license_scan, repeated_spans, shard_packing, shingle_join, source_mixing, subword_quality, token_files
+from runsight.llm import decontamination, digest_merge, language_evidence, license_scan, repeated_spans, shard_packing, shingle_join, source_mixing, subword_quality, token_files
 from runsight.plans.workspace import new_folder
 from runsight.sources import table_path
 
@@ -100,3 +100,9 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes that occur earlier."""
     return repeated_spans.remove_repeats(documents(spark, data_dir)).drop("kept")
+
+
+def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return language_evidence.identify_languages(pages, documents(spark, data_dir))

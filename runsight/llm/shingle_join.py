@@ -173,16 +173,20 @@ def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
     best = likely.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
     links = written(verified(best, texts, threshold), "links")
     components = connected_components(links)
-    rest = _apart(likely.select("a", "b").join(best, ["a", "b"], "left_anti"), components)
-    links = links.unionByName(written(verified(rest, texts, threshold), "links"))
-    components = connected_components(links)
+    rest = written(_apart(likely.select("a", "b").join(best, ["a", "b"], "left_anti"), components), "candidate-pairs")
+    if not rest.isEmpty():
+        links = links.unionByName(written(verified(rest, texts, threshold), "links"))
+        components = connected_components(links)
     # What is near a first document but not linked to it may link to others of its buckets.
     fringe = _apart(compared.filter(F.col("shared") >= NEAR).select("a", "b"), components).select("a").distinct()
     around = members.join(fringe, "a").select("key", F.col("a").alias("x"))
-    neighbours = members.join(around, "key").filter("a != x").select(F.greatest("a", "x").alias("a"), F.least("a", "x").alias("b")).distinct()
-    more = _apart(neighbours, components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-    more = shared_tokens(more, kept.select("doc_id", "tokens")).filter(F.col("shared") >= SHARED).select("a", "b")
-    components = connected_components(links.unionByName(written(verified(more, texts, threshold), "links")))
+    pair = F.greatest("a", "x").alias("a"), F.least("a", "x").alias("b")
+    neighbours = members.join(around, "key").filter("a != x").select(*pair).distinct()
+    untried = _apart(neighbours, components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
+    alike = shared_tokens(untried, kept.select("doc_id", "tokens")).filter(F.col("shared") >= SHARED).select("a", "b")
+    alike = written(alike, "candidate-pairs")
+    if not alike.isEmpty():
+        components = connected_components(links.unionByName(written(verified(alike, texts, threshold), "links")))
 
     named = nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "identity", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

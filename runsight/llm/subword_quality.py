@@ -123,6 +123,17 @@ def train(docs: DataFrame, labels: DataFrame, label: str, sample: int = SAMPLE)
     return fit(examples)
 
 
+def _probabilities(batch: pa.RecordBatch, model: np.ndarray) -> np.ndarray:
+    data, offsets = ta.text_bytes(batch.column("text"))
+    weights, bias, scores = model[:-1], model[-1], [np.zeros(0)]
+    for first, last in ta.blocks(offsets):
+        buckets, row = features(data, offsets[first : last + 1])
+        count = np.bincount(row, minlength=last - first)
+        odds = np.bincount(row, weights[buckets], minlength=last - first) / np.maximum(count, 1) + bias
+        scores.append(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
+    return np.concatenate(scores)
+
+
 def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """The probability of label 1 for every document: its columns ``doc_id`` and ``score``.
 
@@ -133,22 +144,23 @@ def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value[:-1], shared.value[-1]
         for batch in batches:
-            data, offsets = ta.text_bytes(batch.column("text"))
-            scores = []
-            for first, last in ta.blocks(offsets):
-                buckets, row = features(data, offsets[first : last + 1])
-                count = np.bincount(row, minlength=last - first)
-                odds = np.bincount(row, weights[buckets], minlength=last - first) / np.maximum(count, 1) + bias
-                scores.append(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate([*scores, np.zeros(0)]), pa.float64())], ["doc_id", "score"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_probabilities(batch, shared.value))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, model: np.ndarray, least: float = 0.5) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns; nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_probabilities(batch, shared.value) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document's label is kept from training, to test on: a third of all ids, by checksum."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
