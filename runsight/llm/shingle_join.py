@@ -9,8 +9,10 @@ of about one in 100,000, and a closer pair far less often.
 
 Documents in one bucket of a filter are not paired with each other. Each is
 compared with the bucket's first document, and linked documents grow together
-into components. What the first tokens under all orders rule out is dropped;
-every link is verified on the whole texts.
+into components. Documents that are near a first one but not linked to it go
+through more and stricter filters, whose buckets tell them apart. What the
+first tokens under all orders rule out is dropped; every link is verified on
+the whole texts.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ JOINED = 5
 FILTERS = 40
 #: A pair at similarity 0.8 shares 77 of 96 first tokens on average; fewer than 56 is beyond five standard deviations.
 SHARED = 56
-#: A document this far from a bucket's first document (0.6, less five deviations) can't be linked to its neighbours.
+#: Of two linked documents, one that is linked to a third leaves the other at least this near to it.
+NEAR_PERCENT = 60
+#: First tokens that a pair so near shares at least, with five standard deviations to spare.
 NEAR = 34
 #: Documents compared with one copy of a bucket's first document.
 GROUP = 256
@@ -40,6 +44,8 @@ GROUP = 256
 _random = np.random.default_rng(11)
 _ORDERS = _random.integers(0, 1 << 63, (ORDERS, 2), np.uint64) | np.uint64(1)
 _FILTERS = np.stack([_random.choice(ORDERS, JOINED, replace=False) for _ in range(FILTERS)])
+#: More and stricter filters, for documents that share much text without being linked.
+_FINER = np.stack([_random.choice(ORDERS, 12, replace=False) for _ in range(200)])
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
@@ -62,6 +68,14 @@ def first_tokens(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat((tokens ^ flip) * factor, starts) for flip, factor in _ORDERS], axis=1)
 
 
+def _finer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint16).reshape(-1, ORDERS).astype(np.uint64)
+        keys = np.stack([ta.ngrams(tokens[:, f].ravel(), len(f))[:: len(f)] + np.uint64(k) for k, f in enumerate(_FINER)], axis=1)
+        ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(_FINER))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))], ["doc_id", "keys"])
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = ta.text_bytes(batch.column("text"))
@@ -103,6 +117,22 @@ def shared_tokens(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(_count_shared, "a long, b long, shared int")
 
 
+def first_partners(filtered: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each document with the first one in every bucket that its ``keys`` name."""
+    filters = filtered.select("doc_id", F.explode("keys").alias("key"))
+    buckets = filters.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
+    return filters.join(buckets, "key").select(F.col("doc_id").alias("a"), "b").filter("a != b").distinct()
+
+
+def random_partners(filtered: DataFrame, partners: int = 4) -> DataFrame:
+    """Pairs (``a`` > ``b``) of each document with ``partners`` random ones of every bucket, different ones in each bucket."""
+    filters = filtered.select("doc_id", F.explode("keys").alias("key"))
+    draws = [F.min_by("doc_id", F.xxhash64("doc_id", "key", F.lit(k))) for k in range(partners)]
+    buckets = filters.groupBy("key").agg(F.array_distinct(F.array(*draws)).alias("drawn"), F.count("*").alias("n")).filter("n > 1")
+    pairs = filters.join(buckets, "key").select("doc_id", F.explode("drawn").alias("b")).filter("doc_id != b")
+    return pairs.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+
+
 def _compare(threshold: int) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, own = None, None
@@ -160,14 +190,10 @@ def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
     nodes = sketches.filter("n_shingles > 0").groupBy("identity", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     nodes = written(nodes.filter("doc_id is not null"), "shingle-nodes")
     kept = sketches.join(nodes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    filters = kept.select("doc_id", F.explode("keys").alias("key"))
-    buckets = filters.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    members = written(filters.join(buckets, "key").select("key", F.col("doc_id").alias("a"), "b"), "filter-buckets")
-    pairs = members.select("a", "b").filter("a != b").distinct()
-    compared = written(shared_tokens(pairs, kept.select("doc_id", "tokens")), "compared-pairs")
+    compared = written(shared_tokens(first_partners(kept), kept.select("doc_id", "tokens")), "compared-pairs")
 
     involved = compared.filter(F.col("shared") >= NEAR).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = written(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     likely = compared.filter(F.col("shared") >= SHARED)
     # First each document's closest partner; most other pairs then lie within a component.
     best = likely.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
@@ -177,12 +203,12 @@ def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
     if not rest.isEmpty():
         links = links.unionByName(written(verified(rest, texts, threshold), "links"))
         components = connected_components(links)
-    # What is near a first document but not linked to it may link to others of its buckets.
-    fringe = _apart(compared.filter(F.col("shared") >= NEAR).select("a", "b"), components).select("a").distinct()
-    around = members.join(fringe, "a").select("key", F.col("a").alias("x"))
-    pair = F.greatest("a", "x").alias("a"), F.least("a", "x").alias("b")
-    neighbours = members.join(around, "key").filter("a != x").select(*pair).distinct()
-    untried = _apart(neighbours, components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
+    # What is near a first document but not linked to it may link to others near it.
+    near = compared.filter(F.col("shared") >= NEAR).select("a", "b")
+    fringe = verified(_apart(near, components), texts, NEAR_PERCENT).select("b").distinct()
+    around = written(near.join(fringe, "b").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "fringe")
+    finer = kept.select("doc_id", "tokens").join(around, "doc_id").mapInArrow(_finer_keys, "doc_id long, keys array<long>")
+    untried = _apart(random_partners(finer), components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
     alike = shared_tokens(untried, kept.select("doc_id", "tokens")).filter(F.col("shared") >= SHARED).select("a", "b")
     alike = written(alike, "candidate-pairs")
     if not alike.isEmpty():
