@@ -40,11 +40,13 @@ def looks_like_object(text: Column) -> Column:
 def parse_tag(tag: Column) -> Column:
     """Strict JSON object or NULL.
 
-    ``try_parse_json`` rejects single quotes, truncation and duplicate keys; a
-    trailing remainder after the closing brace is rejected here, and so is any
-    document that is not an object.
+    ``try_parse_json`` rejects single quotes, truncation and duplicate keys, but
+    not text after the first document. As the only element of a list, the tag
+    can't be followed by anything.
     """
-    return F.when(looks_like_object(tag), F.try_parse_json(tag))
+    listed = F.try_parse_json(F.concat(F.lit("["), tag, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(looks_like_object(tag) & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def tag_key(variant: Column, key: str, dtype: str = "string") -> Column:

@@ -571,7 +571,8 @@ def _stream_setup(spark: SparkSession, data_dir: str, name: str):
     from runsight.streaming import monitor
 
     store = MonitorStore.create(spark, name)
-    stream = monitor.read_history_stream(spark, data_dir, "query_history.parquet", files_per_batch=1)
+    # Written as a pattern, the path finds the log whether it is one file or a folder of files.
+    stream = monitor.read_history_stream(spark, f"{table_path(data_dir, 'query_history')[:-1]}[t]")
     return store, stream, f"{store.root}/_checkpoint"
 
 

@@ -92,7 +92,6 @@ FIX_INSTRUCTION = (
     "to check and what to change. Do not repeat the incident back. Write only the fix suggestion. Incident: "
 )
 # The shorter instruction the hourly refresh sends.
-SHORT_FIX_INSTRUCTION = "You are a senior data engineer. Provide a 2-3 sentence fix for this dbt incident: "
 
 # Texts of the description and summary templates.
 FAILED_SPILL_TEXT = "The query spilled data to storage, indicating the warehouse was undersized. "

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsight.functions.numbers import ratio_half_up
@@ -29,24 +29,27 @@ def month_over_month(runs: DataFrame) -> DataFrame:
         .groupBy("dbt_model_name", "month")
         .agg(
             F.count(F.lit(1)).alias("runs"),
-            F.avg("total_elapsed_seconds").alias("_avg"),
+            F.sum((F.col("total_elapsed_seconds") * 1000).cast("decimal(18,0)")).cast("decimal(18,0)").alias("_ms"),
+            F.count("total_elapsed_seconds").cast("decimal(18,0)").alias("_n"),
         )
     )
     w = Window.partitionBy("dbt_model_name").orderBy("month")
     prev_month = F.lag("month").over(w)
-    prev_avg = F.lag("_avg").over(w)
     adjacent = prev_month == F.add_months(F.col("month"), -1)
-    out = monthly.withColumn("_prev", F.when(adjacent, prev_avg))
-    change = F.when(
-        F.col("_prev") != 0,
-        F.round((F.col("_avg").cast("decimal(38,10)") / F.col("_prev") - 1) * 100, 1),
-    )
+    out = monthly.withColumns({f"_prev{c}": F.when(adjacent, F.lag(c).over(w)) for c in ("_ms", "_n")})
+    # (ms / n) / (prev_ms / prev_n) - 1 as one fraction, so that it is rounded once.
+    before, now = F.col("_prev_ms") * F.col("_n"), F.col("_ms") * F.col("_prev_n")
+    change = ratio_half_up((now - before) * 100, before, 1)
+
+    def seconds(ms: str, n: str) -> Column:
+        return F.try_divide(F.col(ms).cast("double") / 1000, F.col(n).cast("double"))
+
     return out.select(
         "dbt_model_name",
         "month",
         "runs",
-        F.col("_avg").cast("double").alias("avg_elapsed_seconds"),
-        F.col("_prev").cast("double").alias("prev_avg_elapsed_seconds"),
+        seconds("_ms", "_n").alias("avg_elapsed_seconds"),
+        seconds("_prev_ms", "_prev_n").alias("prev_avg_elapsed_seconds"),
         change.cast("double").alias("pct_change"),
     )
 

@@ -100,7 +100,7 @@ def duration_p95(method: str = "percentile") -> list[Column]:
 def resource_stats() -> list[Column]:
     """Average and total GB scanned, spilling runs and runs that waited in queue."""
     return [
-        F.avg(F.col("gb_scanned")).cast("double").alias("avg_gb_scanned"),
+        F.try_divide(F.sum("gb_scanned").cast("double"), F.count("gb_scanned")).alias("avg_gb_scanned"),
         F.sum(F.col("gb_scanned")).cast("double").alias("total_gb_scanned"),
         _count_true(F.col("has_spill")).alias("spill_run_count"),
         _count_true(F.col("had_queue_wait")).alias("queue_wait_count"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsight.functions.tags import looks_like_object
+from runsight.functions.tags import parse_tag
 
 K1 = 1.2
 B = 0.75
@@ -90,14 +90,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     filter attribute and ``f_since``.
     """
     raw = F.col("request")
-    v = F.when(looks_like_object(raw), F.try_parse_json(raw))
+    v = parse_tag(raw)
     query_v = F.try_variant_get(v, "$.query", "variant")
     limit_v = F.try_variant_get(v, "$.limit", "variant")
     filter_v = F.try_variant_get(v, "$.filter", "variant")
     cols_v = F.try_variant_get(v, "$.columns", "variant")
     limit_ok, limit = _valid_limit(limit_v)
     since_text = F.try_variant_get(filter_v, "$.since", "string")
-    since = F.try_to_timestamp(since_text, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz")
+    # A date, optionally with a time after a blank or T, with or without fractions of a second.
+    since = F.when(since_text.rlike(r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"), since_text.try_cast("timestamp_ntz"))
     filter_ok = filter_v.isNull() | F.schema_of_variant(filter_v).startswith("OBJECT")
     reason = (
         F.when(v.isNull(), F.lit("not_json_object"))

@@ -17,17 +17,16 @@ it from the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runsight.plans.workspace import work_root
 
 VERSION = "version"
-_VERSION_RE = re.compile(r"/version=(\d+)/")
+#: False in the row that stands for a partition without rows.
+LIVE = "_live"
 
 
 class MonitorStore:
@@ -45,58 +44,58 @@ class MonitorStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _scan(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+    def _children(self, folder: str) -> list[str]:
+        """The names of a folder's files and subfolders; none if it does not exist."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
-    @staticmethod
-    def _latest(df: DataFrame) -> int | None:
-        versions = [int(m.group(1)) for f in df.inputFiles() if (m := _VERSION_RE.search(f))]
-        return max(versions) if versions else None
+    def _version_path(self, table: str, version: int) -> str:
+        return f"{self.path(table)}/{VERSION}={version}"
 
     def current_version(self, table: str) -> int | None:
-        df = self._scan(table)
-        return None if df is None else self._latest(df)
+        """The newest version whose write has finished."""
+        found = [int(c.split("=")[1]) for c in self._children(self.path(table)) if c.startswith(f"{VERSION}=")]
+        return next((v for v in sorted(found, reverse=True) if "_SUCCESS" in self._children(self._version_path(table, v))), None)
 
     def read(self, table: str) -> DataFrame | None:
-        """The current content of a table, or None if it was never written.
-
-        The version filter is on the partition column, so only the current
-        version's folder is read.
-        """
-        df = self._scan(table)
-        if df is None:
+        """The current content of a table, or None if it was never written."""
+        version = self.current_version(table)
+        if version is not None:
+            return self.spark.read.parquet(self._version_path(table, version))
+        if not self._children(f"{self.root}/_schema/{table}"):
             return None
-        if VERSION not in df.columns:
-            return df
-        return df.filter(F.col(VERSION) == self._latest(df)).drop(VERSION)
+        schema = self.spark.read.parquet(f"{self.root}/_schema/{table}").schema
+        if not any("=" in c for c in self._children(self.path(table))):
+            return self.spark.createDataFrame([], schema).drop(LIVE)
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        return rows.filter(F.col(LIVE)).select(*[c for c in schema.names if c != LIVE])
 
     # Versioned tables -------------------------------------------------------
 
     def overwrite(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version of ``table`` and return it read back."""
-        current = self.current_version(table)
-        version = 0 if current is None else current + 1
-        df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(
-            self.path(table)
-        )
+        """Write ``df`` as a new version of ``table``, also if it is empty, and return it read back."""
+        versions = [int(c.split("=")[1]) for c in self._children(self.path(table)) if c.startswith(f"{VERSION}=")]
+        df.write.parquet(self._version_path(table, max(versions, default=-1) + 1))
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to the current version of ``table`` (version 0 if new)."""
         version = self.current_version(table)
-        df.withColumn(VERSION, F.lit(0 if version is None else version)).write.mode("append").partitionBy(
-            VERSION
-        ).parquet(self.path(table))
+        if version is None:
+            return self.overwrite(table, df)
+        df.write.mode("append").parquet(self._version_path(table, version))
         return self.read(table)
 
     # Day-partitioned tables -------------------------------------------------
 
     def write_partitioned(self, table: str, df: DataFrame, partition: str, mode: str = "overwrite") -> DataFrame:
         """Write ``df`` partitioned by ``partition``; ``mode`` is overwrite or append."""
-        df.write.mode(mode).partitionBy(partition).parquet(self.path(table))
+        rows = df.withColumn(LIVE, F.lit(True))
+        if not self._children(f"{self.root}/_schema/{table}"):
+            rows.limit(0).write.parquet(f"{self.root}/_schema/{table}")
+        rows.write.mode(mode).partitionBy(partition).parquet(self.path(table))
         return self.read(table)
 
     def upsert(
@@ -136,9 +135,11 @@ class MonitorStore:
         )
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(staging)
+        kept = self.spark.read.parquet(staging).select(*cols, F.lit(True).alias(LIVE))
+        # A day that has lost its last row is overwritten too, by a row that readers leave out.
+        emptied = touched.join(kept, partition, "left_anti").withColumn(LIVE, F.lit(False))
         (
-            self.spark.read.parquet(staging)
-            .select(*cols)
+            kept.unionByName(emptied, allowMissingColumns=True)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)

@@ -10,6 +10,8 @@ recomputed from the stored rows for the keys a batch touched.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def read_history_stream(
     return reader.parquet(folder)
 
 
-def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: int | None = None) -> DataFrame:
+def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: str | None = None) -> DataFrame:
     """Stage a micro-batch and upsert it; an older record never replaces a newer one.
 
     Returns the ids whose stored row the batch changed (new statements, or a
@@ -140,7 +142,7 @@ def _grain_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(renamed, cond, how).select(*left.columns)
 
 
-def upsert_marts(store: MonitorStore, keys: DataFrame, as_of, epoch: int | None = None) -> DataFrame:
+def upsert_marts(store: MonitorStore, keys: DataFrame, as_of, epoch: str | None = None) -> DataFrame:
     """Bring both marts up to date for the statements a micro-batch changed.
 
     Run metrics of those statements are upserted by day; health rows are
@@ -169,7 +171,13 @@ def upsert_marts(store: MonitorStore, keys: DataFrame, as_of, epoch: int | None
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
+    """Run ``handler`` on every new micro-batch. Batches are named by the checkpoint's own id and their number."""
+
+    def named(batch: DataFrame, epoch: int) -> None:
+        metadata = batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
+        handler(batch, f"{json.loads(metadata)['id']}_{epoch}")
+
+    query = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
     query.awaitTermination()
@@ -180,7 +188,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 def stream_staged_runs(store: MonitorStore, stream: DataFrame, checkpoint: str) -> DataFrame:
     """Keep the staged table equal to the staged log, batch by batch."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, epoch: str) -> None:
         upsert_staged(store, batch, epoch)
 
     _run(stream, handle, checkpoint)
@@ -190,7 +198,7 @@ def stream_staged_runs(store: MonitorStore, stream: DataFrame, checkpoint: str)
 def stream_new_incidents(store: MonitorStore, stream: DataFrame, checkpoint: str) -> DataFrame:
     """Emit and update incidents as staged runs fail, turn slow or spill."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, epoch: str) -> None:
         keys = upsert_staged(store, batch, epoch)
         upsert_incidents(store, keys)
 
@@ -201,7 +209,7 @@ def stream_new_incidents(store: MonitorStore, stream: DataFrame, checkpoint: str
 def stream_warehouse_hourly_load(store: MonitorStore, stream: DataFrame, checkpoint: str) -> DataFrame:
     """Hourly load per warehouse, with late records counted in the hour they started."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, epoch: str) -> None:
         keys = upsert_staged(store, batch, epoch)
         upsert_hourly_load(store, keys)
 
@@ -216,7 +224,7 @@ def stream_monitor(store: MonitorStore, stream: DataFrame, checkpoint: str, as_o
     incidents and run metrics, and the health grains of changed statements.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, epoch: str) -> None:
         keys = upsert_staged(store, batch, epoch)
         upsert_incidents(store, keys, final_summaries=True)
         upsert_marts(store, keys, as_of, epoch)

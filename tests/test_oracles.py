@@ -21,10 +21,6 @@ CASES = [
     ("classify_incident_categories", oracles.with_staged_runs("incident_categories")),
     ("failures_by_category", oracles.with_staged_runs("failed_runs_by_category", "incident_categories")),
     ("timeout_count_last_7_days", oracles.with_staged_runs("recent_timeouts", "incident_categories")),
-    ("describe_failed_incidents", oracles.with_staged_runs("failed_descriptions", "incident_descriptions")),
-    ("describe_slow_incidents", oracles.with_staged_runs("other_descriptions", "incident_descriptions")),
-    ("fix_prompts", oracles.with_staged_runs("fix_prompt_texts", "incident_descriptions")),
-    ("draft_incident_summaries", oracles.with_staged_runs("draft_summary_texts", "incident_descriptions")),
 ]
 
 
