@@ -157,7 +157,8 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             factor = np.uint64(ta.BASE)
             halves = [ta.mix(quarters[p] * factor + quarters[p + 1]) for p in (0, 2)]
             string = ta.mix(halves[0] * factor + halves[1])
-            columns = [np.repeat(bucket, n), string.view(np.int64), np.full(len(place), doc), place]
+            # Half of the bucket tells strings apart that share an identifier by chance.
+            columns = [np.repeat((bucket >> 32).astype(np.int32), n), string.view(np.int64), np.full(len(place), doc), place]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "string", "doc_id", "start"])
 
 
@@ -223,7 +224,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     partly = runs.filter("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "bucket")).alias("runs"))
     strings = keyed.join(partly.withColumnRenamed("doc_id", "key"), "key", "left").select("doc_id", "text", "runs")
     repeats = (
-        strings.mapInArrow(_strings, "bucket long, string long, doc_id long, start long")
+        strings.mapInArrow(_strings, "bucket int, string long, doc_id long, start long")
         .repartition("bucket", "string")
         .sortWithinPartitions("bucket", "string", "doc_id", "start")
         .mapInArrow(_repeats, "doc_id long, start long")
