@@ -124,13 +124,22 @@ def first_partners(filtered: DataFrame) -> DataFrame:
     return filters.join(buckets, "key").select(F.col("doc_id").alias("a"), "b").filter("a != b").distinct()
 
 
-def random_partners(filtered: DataFrame, partners: int = 4) -> DataFrame:
-    """Pairs (``a`` > ``b``) of each document with ``partners`` random ones of every bucket, different ones in each bucket."""
-    filters = filtered.select("doc_id", F.explode("keys").alias("key"))
-    draws = [F.min_by("doc_id", F.xxhash64("doc_id", "key", F.lit(k))) for k in range(partners)]
-    buckets = filters.groupBy("key").agg(F.array_distinct(F.array(*draws)).alias("drawn"), F.count("*").alias("n")).filter("n > 1")
-    pairs = filters.join(buckets, "key").select("doc_id", F.explode("drawn").alias("b")).filter("doc_id != b")
-    return pairs.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+def partners_apart(filtered: DataFrame, components: DataFrame, partners: int = 4) -> DataFrame:
+    """Pairs (``a`` > ``b``) of each document with random ones of other components, ``partners`` drawn from every bucket.
+
+    Every bucket draws anew. One whose documents are all connected already can
+    add nothing, so it is left out before anything is paired.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+    labelled = filtered.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    filters = labelled.select("doc_id", component, F.explode("keys").alias("key"))
+    draws = [F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "key", F.lit(k))) for k in range(partners)]
+    buckets = filters.groupBy("key").agg(
+        F.array_distinct(F.array(*draws)).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    joined = filters.join(buckets.filter("low != high"), "key")
+    pairs = joined.select("doc_id", F.explode(F.expr("filter(drawn, x -> x.component != component)")).alias("other"))
+    return pairs.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
 
 
 def _compare(threshold: int) -> callable:
@@ -208,7 +217,7 @@ def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
     fringe = verified(_apart(near, components), texts, NEAR_PERCENT).select("b").distinct()
     around = written(near.join(fringe, "b").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "fringe")
     finer = kept.select("doc_id", "tokens").join(around, "doc_id").mapInArrow(_finer_keys, "doc_id long, keys array<long>")
-    untried = _apart(random_partners(finer), components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
+    untried = partners_apart(finer, components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
     alike = shared_tokens(untried, kept.select("doc_id", "tokens")).filter(F.col("shared") >= SHARED).select("a", "b")
     alike = written(alike, "candidate-pairs")
     if not alike.isEmpty():
