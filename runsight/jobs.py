@@ -242,6 +242,14 @@ def run_metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend(runs(spark, data_dir))
 
 
+def declared_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each declared name or synonym means in the two marts, with the measures' overall values."""
+    from runsight.operators import metrics
+
+    # The run measures need no incident column, so staged runs stand for the run-metrics mart.
+    return metrics.declared_terms(health(spark, data_dir), staged(spark, data_dir))
+
+
 def approx_duration_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p95 per health group; one pass with bounded memory per group."""
     from pyspark.sql import functions as F
@@ -307,6 +315,14 @@ def invocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(scan_source(spark, data_dir, "run_nodes"), staged_all(spark, data_dir))
 
 
+def cost_by_invocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size-weighted running time per project invocation and target, over the whole log."""
+    from runsight.operators.investigations import cost_by_invocation as cost
+    from runsight.sources import scan_source
+
+    return cost(scan_source(spark, data_dir, "run_nodes"), staged_all(spark, data_dir))
+
+
 # Data checks ----------------------------------------------------------------------
 
 

@@ -194,6 +194,39 @@ def invocation_summary(nodes: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+#: What a second on a warehouse costs, in seconds of the smallest size.
+SIZE_FACTORS = {"X-Small": 1, "Small": 2, "Medium": 4, "Large": 8}
+
+
+def cost_by_invocation(nodes: DataFrame, staged: DataFrame) -> DataFrame:
+    """Running time per project invocation and target, weighted by warehouse size as a proxy for credits.
+
+    A statement without a target takes the first one, by name, that ``nodes``
+    lists for its invocation. Statements without a duration or a known size
+    have no price and are counted apart. Statements are summed per invocation
+    before the join, so one with very many of them is combined early.
+    """
+    factor = F.coalesce(*[F.when(F.col("warehouse_size") == size, F.lit(n)) for size, n in SIZE_FACTORS.items()])
+    price = F.col("total_elapsed_seconds") * factor
+    sums = staged.groupBy(F.col("dbt_invocation_id").alias("invocation_id"), "dbt_target").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.count_if(price.isNull()).alias("unpriced_statements"),
+        F.sum("total_elapsed_seconds").alias("elapsed_seconds"),
+        F.sum(price).alias("credit_seconds"),
+    )
+    listed = nodes.groupBy("invocation_id").agg(F.min("target_name").alias("listed_target"))
+    return (
+        sums.join(listed, "invocation_id", "left")
+        .groupBy("invocation_id", F.coalesce("dbt_target", "listed_target").alias("target_name"))
+        .agg(
+            F.sum("statements").alias("statements"),
+            F.sum("unpriced_statements").alias("unpriced_statements"),
+            F.sum("elapsed_seconds").cast("decimal(28,3)").alias("elapsed_seconds"),
+            F.sum("credit_seconds").cast("decimal(28,3)").alias("credit_seconds"),
+        )
+    )
+
+
 def success_rate(successes, runs):
     """Percent of successful runs, half up to 1 place."""
     return ratio_half_up(successes * 100, runs, 1)

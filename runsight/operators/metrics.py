@@ -30,33 +30,31 @@ RUN_MEASURES = {
 }
 RUN_DIMENSIONS = ["dbt_model_name", "execution_status", "failure_category", "run_date", "warehouse_name"]
 
-# Synonyms the semantic layer accepts for dimensions and measures.
-SYNONYMS = {
-    "model": "dbt_model_name",
-    "model_name": "dbt_model_name",
-    "materialization": "dbt_materialization",
-    "warehouse": "warehouse_name",
-    "slowing_down": "is_slowing_down",
-    "runs": "total_runs",
-    "failures": "total_failures",
-    "success_rate": "success_rate_pct",
-    "reliability": "success_rate_pct",
-    "avg_duration": "avg_elapsed_seconds",
-    "p95_duration": "p95_elapsed_seconds",
-    "data_scanned": "avg_gb_scanned",
-    "score": "health_score",
-    "spills": "spill_run_count",
-    "status": "execution_status",
-    "category": "failure_category",
-    "date": "run_date",
-    "duration": "total_elapsed_seconds",
-    "cost": "gb_scanned",
-    "failure_total": "failure_count",
+# The words that the semantic models declare for each column, by mart. Other columns go by their name only.
+HEALTH_SYNONYMS = {
+    "dbt_model_name": ["model", "model name", "dbt model", "pipeline step"],
+    "dbt_materialization": ["materialization", "type", "model type"],
+    "warehouse_name": ["warehouse", "compute", "virtual warehouse"],
+    "is_slowing_down": ["regression", "getting slower", "performance degradation"],
+    "total_runs": ["runs", "executions", "invocations"],
+    "total_failures": ["failures", "errors", "broken runs"],
+    "success_rate_pct": ["success rate", "reliability", "pass rate"],
+    "avg_elapsed_seconds": ["average duration", "average runtime", "how long it takes"],
+    "p95_elapsed_seconds": ["p95", "worst case", "tail latency"],
+    "avg_gb_scanned": ["data scanned", "cost", "bytes", "GB", "gigabytes"],
+    "health_score": ["health", "score", "pipeline health", "quality"],
+    "spill_run_count": ["spill", "disk spill", "memory spill", "warehouse too small"],
+}
+RUN_SYNONYMS = {
+    "execution_status": ["status", "result", "outcome"],
+    "failure_category": ["category", "failure type", "error type", "root cause"],
+    "run_date": ["date", "when", "day"],
 }
 
 
-def _resolve(name: str) -> str:
-    return SYNONYMS.get(name, name)
+def column_of(term: str, synonyms: dict[str, list[str]]) -> str:
+    """The column that a mart's ``synonyms`` give for a term; case doesn't matter, and other terms stay as they are."""
+    return next((c for c, words in synonyms.items() if term.lower() in map(str.lower, words)), term)
 
 
 def _measure(kind: str, column: str) -> Column:
@@ -76,16 +74,17 @@ def rollup(
     measures: list[str],
     catalog: dict,
     allowed_dimensions: list[str],
+    synonyms: dict[str, list[str]],
     where: Column | None = None,
 ) -> DataFrame:
     """Group ``df`` by the named dimensions and compute the named measures."""
-    dims = [_resolve(d) for d in dimensions]
+    dims = [column_of(d, synonyms) for d in dimensions]
     for d in dims:
         if d not in allowed_dimensions:
             raise ValueError(f"unknown dimension {d!r}")
     aggs = []
     for m in measures:
-        name = _resolve(m)
+        name = column_of(m, synonyms)
         if name not in catalog:
             raise ValueError(f"unknown measure {m!r}")
         kind, column = catalog[name]
@@ -97,13 +96,19 @@ def rollup(
 
 def health_metrics(health: DataFrame, dimensions: list[str], measures: list[str] | None = None, where=None) -> DataFrame:
     """Declared health measures by the named health dimensions."""
-    return rollup(health, dimensions, measures or list(HEALTH_MEASURES), HEALTH_MEASURES, HEALTH_DIMENSIONS, where)
+    return rollup(health, dimensions, measures or list(HEALTH_MEASURES), HEALTH_MEASURES, HEALTH_DIMENSIONS, HEALTH_SYNONYMS, where)
 
 
 def run_metric_rollup(runs: DataFrame, dimensions: list[str] | None = None, measures: list[str] | None = None, where=None) -> DataFrame:
     """Declared run measures by the named run dimensions; ``gb_scanned`` sums exactly."""
     out = rollup(
-        runs, dimensions or RUN_DIMENSIONS, measures or list(RUN_MEASURES), RUN_MEASURES, RUN_DIMENSIONS, where
+        runs,
+        RUN_DIMENSIONS if dimensions is None else dimensions,
+        measures or list(RUN_MEASURES),
+        RUN_MEASURES,
+        RUN_DIMENSIONS,
+        RUN_SYNONYMS,
+        where,
     )
     if "gb_scanned" in out.columns:
         out = out.withColumn("gb_scanned", F.col("gb_scanned").cast("decimal(28,2)"))
@@ -115,3 +120,20 @@ def run_metric_trend(runs: DataFrame, measures: list[str] | None = None, grain:
     period = F.col("run_date") if grain == "day" else F.trunc(F.col("run_date"), grain)
     out = run_metric_rollup(runs.withColumn("run_date", period), ["run_date"], measures)
     return out.orderBy("run_date")
+
+
+def declared_terms(health: DataFrame, runs: DataFrame) -> DataFrame:
+    """A glossary of both marts: the column each name or synonym means, and a measure's value over the whole mart."""
+    spark, tables = health.sparkSession, []
+    marts = {
+        "fct_dbt_model_health": (health_metrics(health, []), HEALTH_DIMENSIONS, HEALTH_SYNONYMS),
+        "fct_dbt_run_metrics": (run_metric_rollup(runs, []), RUN_DIMENSIONS, RUN_SYNONYMS),
+    }
+    for name, (overall, dimensions, synonyms) in marts.items():
+        columns = [*dimensions, *overall.columns]
+        terms = spark.createDataFrame(
+            [(name, term, c) for c in columns for term in [c, *synonyms.get(c, [])]], "table_name string, term string, column_name string"
+        )
+        values = overall.select([F.col(c).cast("double") for c in overall.columns]).unpivot([], overall.columns, "column_name", "value")
+        tables.append(terms.join(F.broadcast(values), "column_name", "left").select("table_name", "term", "column_name", "value"))
+    return tables[0].unionByName(tables[1])
