@@ -692,3 +692,49 @@ def warehouse_right_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.operators.investigations import warehouse_right_sizing as sizing
 
     return sizing(staged_all(spark, data_dir))
+
+
+# Causes ------------------------------------------------------------------------------
+
+
+def group_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct problems behind all failures; those first seen in the last week are new."""
+    from runsight.operators import diagnostics
+
+    return diagnostics.group_error_messages(staged_all(spark, data_dir), as_of(spark) - dt.timedelta(days=7))
+
+
+def score_failure_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned failure categories against the on-call engineers' labels."""
+    from runsight.operators import diagnostics
+    from runsight.operators.classifier import normalise_labels
+    from runsight.sources import scan_source
+
+    labels = normalise_labels(scan_source(spark, data_dir, "incident_labels"))
+    return diagnostics.score_failure_categories(incidents_of(spark, staged_all(spark, data_dir)), labels)
+
+
+def find_slowdown_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each model's usual duration has another level."""
+    from runsight.functions.quantiles import exact_percentile
+    from runsight.operators import diagnostics
+
+    s = staged_all(spark, data_dir).filter("dbt_resource_type = 'model' and is_success and total_elapsed_seconds > 0")
+    timed = s.filter("dbt_model_name is not null")
+    return diagnostics.find_slowdown_onset(
+        exact_percentile(timed, ["dbt_model_name", "run_date"], "total_elapsed_seconds", 0.5, "seconds")
+    )
+
+
+def warehouse_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working time and concurrency per warehouse and hour, over every statement of the log."""
+    from runsight.operators import diagnostics
+
+    return diagnostics.warehouse_busy_time(history(spark, data_dir))
+
+
+def queue_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models whose statements ran while others waited in the same warehouse's queue."""
+    from runsight.operators import diagnostics
+
+    return diagnostics.queue_blockers(staged_all(spark, data_dir))

@@ -34,14 +34,15 @@ HOLDOUT_PREFIXES = ("e", "f")
 def normalise_labels(labels: DataFrame) -> DataFrame:
     """The current triage label per statement, normalised to a category name.
 
-    The latest ``labeled_at`` wins; text is trimmed, lower-cased and inner
-    blanks become underscores. Labels outside the ten categories are dropped.
+    Text is trimmed, lower-cased and inner blanks become underscores. The latest
+    ``labeled_at`` wins, of equal ones the first by name. Statements whose
+    current label is none of the ten categories are dropped.
     """
-    w = Window.partitionBy("query_id").orderBy(F.col("labeled_at").desc())
-    latest = labels.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     text = F.regexp_replace(F.col("failure_category"), r"^\s+|\s+$", "")
-    label = F.regexp_replace(F.lower(text), r"\s+", "_")
-    return latest.select("query_id", label.alias("label")).filter(F.col("label").isin(FAILURE_CATEGORIES))
+    named = labels.select("query_id", "labeled_at", F.regexp_replace(F.lower(text), r"\s+", "_").alias("label"))
+    w = Window.partitionBy("query_id").orderBy(F.col("labeled_at").desc_nulls_last(), F.col("label").asc_nulls_last())
+    latest = named.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return latest.select("query_id", "label").filter(F.col("label").isin(FAILURE_CATEGORIES))
 
 
 def feature_text() -> Column:
