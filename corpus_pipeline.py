@@ -22,9 +22,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-equal texts."""
-    first = shingle_join.link_similar(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of every group of near-equal texts.
+
+    A row that repeats the id and text of another goes too. A document without
+    an id has no place in a group and stays.
+    """
+    later = shingle_join.link_similar(docs).filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from runsight.llm import (
     decontamination,
     digest_merge,
@@ -232,3 +233,16 @@ def test_page_languages(spark):
     found = language_evidence.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()
     by_page = {r["page_id"]: r["lang"] for r in found}
     assert len(found) == 5 and [by_page[k] for k in (1, 2, 3, 4)] == ["de", "de", "en", "de"]
+
+
+def test_pipeline_keeps_one_of_similar(spark, rows, none):
+    # Made-up odd rows: a repeated one, and texts without an id.
+    odd = [*rows, rows[0], (None, "no id", "s1", "own"), (None, "no id either", "s1", "own")]
+    docs = spark.createDataFrame(odd, SCHEMA)
+    first = shingle_join.link_similar(docs).filter("doc_id = component_id").distinct().count()
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert ids.count(None) == 2
+    assert len(set(ids)) == first + 1 == len(ids) - 1
+    assert corpus_pipeline.keep_one_of_similar(spark, none, "").count() == 0
