@@ -530,6 +530,16 @@ def enrich_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.enrich_pass(store, as_of(spark))
 
 
+def run_hourly_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents table after the hourly task has run on what arrived since the first enrichment."""
+    from runsight.operators import classifier
+    from runsight.plans import refresh
+
+    store, late = _two_pass_store(spark, data_dir, "hourly")
+    fixer = classifier.pandas_fix_backend(classifier.template_generator)
+    return refresh.hourly_task(store, late, as_of(spark), fixer)
+
+
 def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the first pass, add the second pass, then refresh the index incrementally."""
     from runsight.plans import loads, refresh

@@ -2,7 +2,7 @@
 
 Everything here is a column expression, so enrichment stays in whole-stage
 codegen. A caller's own text model can replace the rule classifier or the fix
-templates through ``mapInPandas`` backends (see ``runsight.operators.backends``).
+templates through ``mapInPandas`` backends (see ``runsight.operators.classifier``).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runsight.functions.memo import per_context
 from runsight.functions.numbers import fixed_text, trimmed_text
+from runsight.operators.staging import latest_record, ts
 
 # The ten failure categories incidents are classified into.
 FAILURE_CATEGORIES = [
@@ -91,7 +92,8 @@ FIX_INSTRUCTION = (
     "description and write a clear, actionable fix suggestion in 2-3 sentences. Be specific about what "
     "to check and what to change. Do not repeat the incident back. Write only the fix suggestion. Incident: "
 )
-# The shorter instruction the hourly refresh sends.
+# The shorter instruction that the hourly task sends.
+HOURLY_INSTRUCTION = "You are a senior data engineer. Provide a 2-3 sentence fix for this dbt incident: "
 
 # Texts of the description and summary templates.
 FAILED_SPILL_TEXT = "The query spilled data to storage, indicating the warehouse was undersized. "
@@ -246,15 +248,15 @@ def template_fix() -> Column:
     return fix
 
 
-def suggest_fixes(df: DataFrame, backend=None) -> DataFrame:
+def suggest_fixes(df: DataFrame, backend=None, instruction: str = FIX_INSTRUCTION) -> DataFrame:
     """Adds ``fix_suggestion``, trimmed; NULL exactly when the category is NULL.
 
     ``backend`` is an optional ``DataFrame -> DataFrame`` that adds a
-    ``model_fix`` column from ``prompt``; empty answers fall back to the template.
+    ``model_fix`` column from ``prompt``, which opens with ``instruction``; empty answers fall back to the template.
     """
     if backend is None:
         return df.withColumn("fix_suggestion", F.trim(template_fix()))
-    generated = backend(build_fix_prompts(df))
+    generated = backend(build_fix_prompts(df, instruction))
     fix = F.coalesce(F.nullif(F.trim(F.col("model_fix")), F.lit("")), template_fix())
     return generated.withColumn(
         "fix_suggestion", F.when(F.col("failure_category").isNotNull(), F.trim(fix))
@@ -304,8 +306,8 @@ def incident_id(query_id: Column) -> Column:
 
 
 def new_incidents(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Candidates whose ``query_id`` is not stored yet; NULL ids ignored, each id once."""
-    fresh = candidates.filter(F.col("query_id").isNotNull()).dropDuplicates(["query_id"])
+    """Candidates whose ``query_id`` is not stored yet; NULL ids ignored."""
+    fresh = candidates.filter(F.col("query_id").isNotNull())
     if stored is None:
         return fresh
     known = stored.select("query_id").filter(F.col("query_id").isNotNull())
@@ -318,14 +320,13 @@ def enrich(
     classifier=None,
     fixer=None,
     summary_style: str = "manual",
+    instruction: str = FIX_INSTRUCTION,
 ) -> DataFrame:
     """Describe, classify, suggest and draft for incident candidates; 21 incident columns."""
-    from runsight.operators.staging import ts
-
     out = (
         candidates.transform(describe_incidents)
         .transform(lambda d: classify_incidents(d, classifier))
-        .transform(lambda d: suggest_fixes(d, fixer))
+        .transform(lambda d: suggest_fixes(d, fixer, instruction))
         .transform(lambda d: draft_summaries(d, summary_style))
         .withColumns(
             {
@@ -340,5 +341,10 @@ def enrich(
 
 
 def enrich_incidents(staged: DataFrame, as_of, stored: DataFrame | None = None, **kw) -> DataFrame:
-    """New incidents of a staged table: select, drop known ids, then enrich."""
-    return enrich(new_incidents(select_incidents(staged), stored), as_of, **kw)
+    """New incidents of a staged table: select, drop known ids, then enrich.
+
+    Of several problem rows of one statement, as appended loads leave them, the
+    one with the latest ``end_time`` counts.
+    """
+    problems = latest_record(staged.filter(is_incident()))
+    return enrich(new_incidents(select_incidents(problems), stored), as_of, **kw)

@@ -33,6 +33,16 @@ def enrich_pass(store: MonitorStore, as_of, **kw) -> DataFrame:
     return store.append(INCIDENTS, fresh)
 
 
+def hourly_task(store: MonitorStore, history: DataFrame, as_of, fixer=None) -> DataFrame:
+    """The scheduled task between full refreshes: append new problem runs and enrich them in short form.
+
+    The text model gets the short instruction, and the bare description is the
+    summary until summaries are rewritten. Returns the incidents table.
+    """
+    loads.append_problem_runs(store, history)
+    return enrich_pass(store, as_of, fixer=fixer, summary_style="hourly", instruction=inc.HOURLY_INSTRUCTION)
+
+
 def rewrite_pass(store: MonitorStore) -> DataFrame:
     """Rewrite summaries into their final form, as a new version of the incidents table."""
     return store.overwrite(INCIDENTS, inc.rewrite_summaries(store.read(INCIDENTS)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from runsight.plans import loads
+from runsight.plans import loads, refresh
 from runsight.plans.store import MonitorStore
 from tests.helpers import history, record
 
@@ -92,3 +92,32 @@ def test_windowed_replay_equals_hour_by_hour_loads(spark):
     looped = by_id(loads.read_staged(store_b))
     assert sorted(replayed) == sorted(looped)
     assert all(replayed[k].asDict() == looped[k].asDict() for k in looped)
+
+
+def test_hourly_task_adds_new_problems_in_short_form(spark):
+    hour = dt.timedelta(hours=1)
+    first = [record("old", start=T0, status="FAIL"), record("fine", start=T0 + hour)]
+    later = [
+        record("old", start=T0 + 2 * hour, status="FAIL", elapsed_ms=9000),
+        record("twice", start=T0 + 3 * hour, status="FAIL", elapsed_ms=2000),
+        record("twice", start=T0 + 3 * hour, status="FAIL", elapsed_ms=5000),
+        record("good", start=T0 + 3 * hour),
+        record("slow", start=T0 + 3 * hour, elapsed_ms=400_000),
+    ]
+    store = MonitorStore.create(spark, "hourly-task")
+    loads.incremental_load(store, history(spark, first))
+    before = {r.query_id: r for r in refresh.enrich_pass(store, SPLIT).collect()}
+
+    def echo(df):
+        return df.withColumn("model_fix", df.prompt)
+
+    for _ in range(2):
+        found = refresh.hourly_task(store, history(spark, later), "2026-12-01 00:00:00", echo).collect()
+        after = {r.query_id: r for r in found}
+        assert len(found) == len(after) and after.keys() == {"old", "twice", "slow"}
+        assert after["old"] == before["old"]
+        assert after["twice"].total_elapsed_seconds == 5.0
+        assert after["twice"].incident_summary.startswith("dbt model m1 ")
+        assert after["twice"].fix_suggestion == (
+            "You are a senior data engineer. Provide a 2-3 sentence fix for this dbt incident: " + after["twice"].incident_summary
+        ).strip()
