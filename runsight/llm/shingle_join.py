@@ -7,12 +7,11 @@ orders: only documents that agree under all of them become candidates. With
 ``FILTERS`` such filters, a pair at the threshold is missed with a probability
 of about one in 100,000, and a closer pair far less often.
 
-Documents in one bucket of a filter are not paired with each other. Each is
-compared with the bucket's first document, and linked documents grow together
-into components. Documents that are near a first one but not linked to it go
-through more and stricter filters, whose buckets tell them apart. What the
-first tokens under all orders rule out is dropped; every link is verified on
-the whole texts.
+Each document is first compared with the first one of every bucket, and linked
+documents grow together into components. Then all documents that share a bucket
+but not a component are compared with each other, so no link depends on which
+document comes first. What the first tokens under all orders rule out is
+dropped; every link is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -34,19 +33,17 @@ JOINED = 5
 FILTERS = 40
 #: A pair at similarity 0.8 shares 77 of 96 first tokens on average; fewer than 56 is beyond five standard deviations.
 SHARED = 56
-#: Of two linked documents, one that is linked to a third leaves the other at least this near to it.
-NEAR_PERCENT = 60
-#: First tokens that a pair so near shares at least, with five standard deviations to spare.
-NEAR = 34
-#: Documents compared with one copy of a bucket's first document.
-GROUP = 256
+#: Text of the documents that a task compares with as much other text, and about how many pairs it looks at.
+BLOCK_BYTES = 8 << 20
+BLOCK_PAIRS = 50_000
+#: Documents of one bucket that a task compares with each other, or with as many others.
+BLOCK = 512
+#: Pairs whose first tokens are compared in one go.
+PAIRS = 1 << 16
 
 _random = np.random.default_rng(11)
 _ORDERS = _random.integers(0, 1 << 63, (ORDERS, 2), np.uint64) | np.uint64(1)
 _FILTERS = np.stack([_random.choice(ORDERS, JOINED, replace=False) for _ in range(FILTERS)])
-#: More and stricter filters, for documents that share much text without being linked.
-_FINER = np.stack([_random.choice(ORDERS, 12, replace=False) for _ in range(200)])
-
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
     """Each row's distinct shingle hashes, sorted. A row of fewer than n words has one shingle, without words none."""
@@ -68,14 +65,6 @@ def first_tokens(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat((tokens ^ flip) * factor, starts) for flip, factor in _ORDERS], axis=1)
 
 
-def _finer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint16).reshape(-1, ORDERS).astype(np.uint64)
-        keys = np.stack([ta.ngrams(tokens[:, f].ravel(), len(f))[:: len(f)] + np.uint64(k) for k, f in enumerate(_FINER)], axis=1)
-        ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(_FINER))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))], ["doc_id", "keys"])
-
-
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = ta.text_bytes(batch.column("text"))
@@ -124,39 +113,90 @@ def first_partners(filtered: DataFrame) -> DataFrame:
     return filters.join(buckets, "key").select(F.col("doc_id").alias("a"), "b").filter("a != b").distinct()
 
 
-def partners_apart(filtered: DataFrame, components: DataFrame, partners: int = 4) -> DataFrame:
-    """Pairs (``a`` > ``b``) of each document with random ones of other components, ``partners`` drawn from every bucket.
-
-    Every bucket draws anew. One whose documents are all connected already can
-    add nothing, so it is left out before anything is paired.
-    """
+def _open_buckets(filtered: DataFrame, components: DataFrame) -> DataFrame:
+    """The documents of every bucket that holds several components: ``doc_id``, ``component``, ``key`` and the bucket's size ``n``."""
     component = F.coalesce("component", "doc_id").alias("component")
     labelled = filtered.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    filters = labelled.select("doc_id", component, F.explode("keys").alias("key"))
-    draws = [F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "key", F.lit(k))) for k in range(partners)]
-    buckets = filters.groupBy("key").agg(
-        F.array_distinct(F.array(*draws)).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high")
+    members = labelled.select("doc_id", component, F.explode("keys").alias("key"))
+    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(buckets.filter("low != high").select("key", "n"), "key")
+
+
+def _alike(rows: pa.Table) -> pa.RecordBatch:
+    """The pairs within each cell of the sorted rows that are of two components and share enough first tokens."""
+    cell, doc, component, side = (rows.column(c).to_numpy() for c in ("cell", "doc_id", "component", "side"))
+    tokens = np.frombuffer(b"".join(rows.column("tokens").to_pylist()), np.uint16).reshape(-1, ORDERS)
+    partners = np.searchsorted(cell, cell, "right") - np.arange(len(cell)) - 1
+    ends, found, start = np.cumsum(partners), [np.zeros((3, 0), np.int64)], 0
+    while start < len(cell):
+        done = ends[start] - partners[start]
+        stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS, "right")))
+        a = np.repeat(np.arange(start, stop), partners[start:stop])
+        b = a + 1 + np.arange(len(a)) - np.repeat(ends[start:stop] - partners[start:stop] - done, partners[start:stop])
+        apart = (component[a] != component[b]) & ((side[a] == 0) | (side[a] != side[b]))
+        a, b = a[apart], b[apart]
+        shared = np.count_nonzero(tokens[a] == tokens[b], axis=1)
+        likely = shared >= SHARED
+        a, b = doc[a[likely]], doc[b[likely]]
+        found.append(np.stack([np.maximum(a, b), np.minimum(a, b), shared[likely]]))
+        start = stop
+    a, b, shared = np.concatenate(found, axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(shared.astype(np.int32))], ["a", "b", "shared"])
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest is not None else rows
+        # The last cell may go on in the next batch.
+        cell = rows.column("cell").to_numpy()
+        whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+        rest = rows.slice(whole)
+        if whole:
+            yield _alike(rows.slice(0, whole))
+    if rest is not None and len(rest):
+        yield _alike(rest)
+
+
+def partners_apart(filtered: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs (``a`` > ``b``) that share a bucket but not a component, if they have ``SHARED`` first tokens in common.
+
+    A large bucket is dealt into blocks, and every two blocks meet in a cell of
+    their own, so no task holds more than two blocks of it at once.
+    """
+    members = _open_buckets(filtered, components)
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).join(filtered.select("doc_id", "tokens"), "doc_id")
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    rows = met.select(
+        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+        "doc_id",
+        "component",
+        F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
+        "tokens",
     )
-    joined = filters.join(buckets.filter("low != high"), "key")
-    pairs = joined.select("doc_id", F.explode(F.expr("filter(drawn, x -> x.component != component)")).alias("other"))
-    return pairs.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare_cells, "a long, b long, shared int").distinct()
 
 
 def _compare(threshold: int) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, own = None, None
+        current, known = None, {}
         for batch in batches:
             data, offsets = ta.text_bytes(batch.column("text"))
-            a, b = np.array(batch.column("a")), np.array(batch.column("b"))
+            cell, a, b = (batch.column(c).to_pylist() for c in ("cell", "a", "b"))
             linked = np.zeros(len(batch), bool)
             for first, last in ta.blocks(offsets):
                 for k, s in enumerate(shingle_sets(data, offsets[first : last + 1]), first):
-                    if a[k] == b[k]:
-                        owner, own = b[k], s
-                    elif owner == b[k] and len(s) and len(own):
-                        both = int((own[np.minimum(np.searchsorted(own, s), len(own) - 1)] == s).sum())
-                        linked[k] = 100 * both >= threshold * (len(s) + len(own) - both)
-            yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(b[linked])], ["a", "b"])
+                    if cell[k] != current:
+                        current, known = cell[k], {}
+                    if b[k] is None:
+                        known[a[k]] = s
+                    else:
+                        x, y = known[a[k]], known[b[k]]
+                        both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                        linked[k] = 100 * both >= threshold * (len(x) + len(y) - both)
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return run
 
@@ -164,16 +204,19 @@ def _compare(threshold: int) -> callable:
 def verified(pairs: DataFrame, texts: DataFrame, threshold: int = 80) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets have at least ``threshold`` percent of their union in common.
 
-    The text of ``b`` is read once for up to about ``GROUP`` partners, which
-    follow it through the task one by one.
+    Documents are dealt into blocks, and the pairs between two blocks form a
+    cell. A text is read once per cell, however many pairs it has there.
     """
-    sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
-    members = pairs.join(sizes, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("groups")).cast("int").alias("group"))
-    owners = sizes.select(F.col("b").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
-    rows = members.unionByName(owners).join(texts.withColumnRenamed("doc_id", "a"), "a")
-    # The owner of a group comes first.
-    ordered = rows.repartition("b", "group").sortWithinPartitions("b", "group", F.col("a") != F.col("b"))
-    return ordered.select("a", "b", "text").mapInArrow(_compare(threshold), "a long, b long")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = F.lit(int(max(size / BLOCK_BYTES, (pairs.count() / BLOCK_PAIRS) ** 0.5)) + 1)
+    cell = F.pmod(F.xxhash64("a"), blocks) * blocks + F.pmod(F.xxhash64("b"), blocks)
+    celled = pairs.select(cell.alias("cell"), "a", "b")
+    needed = celled.select("cell", F.explode(F.array("a", "b")).alias("a")).distinct()
+    known = needed.join(texts.withColumnRenamed("doc_id", "a"), "a").select("cell", "a", F.lit(None).cast("long").alias("b"), "text")
+    rows = known.unionByName(celled.withColumn("text", F.lit(None).cast("string")))
+    # The texts of a cell come before its pairs.
+    ordered = rows.repartition("cell").sortWithinPartitions("cell", F.col("b").asc_nulls_first())
+    return ordered.mapInArrow(_compare(threshold), "a long, b long")
 
 
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -183,6 +226,25 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).drop("of_a", "of_b")
 
 
+def _with_links(likely: DataFrame, links: DataFrame | None, docs: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Add the links among the ``likely`` pairs to ``links``; returns them and the components they form.
+
+    Each document's closest partner comes first; most other pairs then lie
+    within a component and need no look at their texts.
+    """
+    involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = written(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    best = likely.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
+    found = written(verified(best, texts, threshold), "links")
+    links = found if links is None else links.unionByName(found)
+    components = connected_components(links)
+    rest = written(_apart(likely.select("a", "b").join(best, ["a", "b"], "left_anti"), components), "candidate-pairs")
+    if not rest.isEmpty():
+        links = links.unionByName(written(verified(rest, texts, threshold), "links"))
+        components = connected_components(links)
+    return links, components
+
+
 def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """Group documents that a chain of near-equal shingle sets connects.
 
@@ -199,29 +261,14 @@ def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
     nodes = sketches.filter("n_shingles > 0").groupBy("identity", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     nodes = written(nodes.filter("doc_id is not null"), "shingle-nodes")
     kept = sketches.join(nodes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    compared = written(shared_tokens(first_partners(kept), kept.select("doc_id", "tokens")), "compared-pairs")
-
-    involved = compared.filter(F.col("shared") >= NEAR).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    likely = compared.filter(F.col("shared") >= SHARED)
-    # First each document's closest partner; most other pairs then lie within a component.
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-    links = written(verified(best, texts, threshold), "links")
-    components = connected_components(links)
-    rest = written(_apart(likely.select("a", "b").join(best, ["a", "b"], "left_anti"), components), "candidate-pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(written(verified(rest, texts, threshold), "links"))
-        components = connected_components(links)
-    # What is near a first document but not linked to it may link to others near it.
-    near = compared.filter(F.col("shared") >= NEAR).select("a", "b")
-    fringe = verified(_apart(near, components), texts, NEAR_PERCENT).select("b").distinct()
-    around = written(near.join(fringe, "b").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "fringe")
-    finer = kept.select("doc_id", "tokens").join(around, "doc_id").mapInArrow(_finer_keys, "doc_id long, keys array<long>")
-    untried = partners_apart(finer, components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-    alike = shared_tokens(untried, kept.select("doc_id", "tokens")).filter(F.col("shared") >= SHARED).select("a", "b")
-    alike = written(alike, "candidate-pairs")
-    if not alike.isEmpty():
-        components = connected_components(links.unionByName(written(verified(alike, texts, threshold), "links")))
+    compared = shared_tokens(first_partners(kept), kept.select("doc_id", "tokens")).filter(F.col("shared") >= SHARED)
+    compared = written(compared, "compared-pairs")
+    links, components = _with_links(compared, None, docs, threshold)
+    # Documents that are not linked to the first one of a bucket may be linked to any other.
+    untried = partners_apart(kept, components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
+    untried = written(untried, "compared-pairs")
+    if not untried.isEmpty():
+        links, components = _with_links(untried, links, docs, threshold)
 
     named = nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "identity", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

@@ -152,6 +152,16 @@ def test_similar_documents_share_a_component(docs, rows, none):
     assert shingle_join.link_similar(none).count() == 0
 
 
+def test_link_behind_longer_documents_with_the_same_passage(spark):
+    # Made-up texts: two that are mostly one passage, after many longer ones that quote it.
+    rng = random.Random(0)
+    say = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    passage = say(200)
+    texts = [f"{say(170)} {passage}" for _ in range(600)] + [f"{passage} {say(9)}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in shingle_join.link_similar(docs).collect()} == {k: min(k, 600) for k in range(602)}
+
+
 def test_repeated_strings_are_cut(docs, rows, none):
     seen, expected = set(), set()
     for k, t, *_ in sorted(rows, key=lambda r: r[0]):
