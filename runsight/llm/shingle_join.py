@@ -5,12 +5,13 @@ random orders of all tokens. So each document keeps its first token under
 ``ORDERS`` global orders, and a filter joins the first tokens of ``JOINED``
 orders: only documents that agree under all of them become candidates. With
 ``FILTERS`` such filters, a pair at the threshold is missed with a probability
-of about one in 100,000, and a closer pair far less often.
+of about one in 20,000, and a closer pair far less often.
 
 Each document is first compared with the first one of every bucket, and linked
 documents grow together into components. Then all documents that share a bucket
 but not a component are compared with each other, so no link depends on which
-document comes first. What the first tokens under all orders rule out is
+document comes first. Those in crowded buckets go through more and stricter
+filters instead, whose buckets are smaller and compared whole as well. What the first tokens under all orders rule out is
 dropped; every link is verified on the whole texts.
 """
 
@@ -36,6 +37,8 @@ SHARED = 56
 #: Text of the documents that a task compares with as much other text, and about how many pairs it looks at.
 BLOCK_BYTES = 8 << 20
 BLOCK_PAIRS = 50_000
+#: Larger buckets are told apart by the stricter filters.
+CROWD = 512
 #: Documents of one bucket that a task compares with each other, or with as many others.
 BLOCK = 512
 #: Pairs whose first tokens are compared in one go.
@@ -44,6 +47,8 @@ PAIRS = 1 << 16
 _random = np.random.default_rng(11)
 _ORDERS = _random.integers(0, 1 << 63, (ORDERS, 2), np.uint64) | np.uint64(1)
 _FILTERS = np.stack([_random.choice(ORDERS, JOINED, replace=False) for _ in range(FILTERS)])
+#: Stricter filters, so many that a pair at the threshold is missed even less often than by those above.
+_FINER = np.stack([_random.choice(ORDERS, 8, replace=False) for _ in range(200)])
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
     """Each row's distinct shingle hashes, sorted. A row of fewer than n words has one shingle, without words none."""
@@ -65,6 +70,14 @@ def first_tokens(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat((tokens ^ flip) * factor, starts) for flip, factor in _ORDERS], axis=1)
 
 
+def _finer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint16).reshape(-1, ORDERS).astype(np.uint64)
+        keys = np.stack([ta.ngrams(tokens[:, f].ravel(), len(f))[:: len(f)] + np.uint64(k) for k, f in enumerate(_FINER)], axis=1)
+        ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(_FINER))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))], ["doc_id", "keys"])
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = ta.text_bytes(batch.column("text"))
@@ -162,10 +175,16 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def partners_apart(filtered: DataFrame, components: DataFrame) -> DataFrame:
     """All pairs (``a`` > ``b``) that share a bucket but not a component, if they have ``SHARED`` first tokens in common.
 
-    A large bucket is dealt into blocks, and every two blocks meet in a cell of
-    their own, so no task holds more than two blocks of it at once.
+    Documents of a bucket above ``CROWD`` meet in the buckets of the stricter
+    filters instead. One that is large even there is dealt into blocks, and
+    every two blocks meet in a cell of their own, so no task holds more than two
+    blocks of it at once.
     """
-    members = _open_buckets(filtered, components)
+    members = written(_open_buckets(filtered, components), "open-buckets")
+    crowded = members.filter(F.col("n") > CROWD).select("doc_id").distinct()
+    if not crowded.isEmpty():
+        finer = filtered.select("doc_id", "tokens").join(crowded, "doc_id").mapInArrow(_finer_keys, "doc_id long, keys array<long>")
+        members = members.filter(F.col("n") <= CROWD).unionByName(_open_buckets(finer, components))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).join(filtered.select("doc_id", "tokens"), "doc_id")
     met = dealt.select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))

@@ -162,6 +162,14 @@ def test_link_behind_longer_documents_with_the_same_passage(spark):
     assert {r["doc_id"]: r["component_id"] for r in shingle_join.link_similar(docs).collect()} == {k: min(k, 600) for k in range(602)}
 
 
+@pytest.mark.parametrize("n", [60, 700])
+def test_all_documents_of_a_bucket_are_compared(spark, n):
+    same = np.arange(shingle_join.ORDERS, dtype=np.uint16).tobytes()
+    docs = spark.createDataFrame([(k, bytearray(same), [1]) for k in range(n)], "doc_id long, tokens binary, keys array<long>")
+    pairs = shingle_join.partners_apart(docs, spark.createDataFrame([], "node long, component long"))
+    assert pairs.select("a", "b").distinct().count() == n * (n - 1) // 2
+
+
 def test_repeated_strings_are_cut(docs, rows, none):
     seen, expected = set(), set()
     for k, t, *_ in sorted(rows, key=lambda r: r[0]):
