@@ -1,8 +1,8 @@
 """Pack documents into shards by vector bin packing over bytes, tokens and rows.
 
-Equal texts form a group and go to one shard, unless the group outweighs a
-small part of a shard: then it is split into pieces. Groups too small to place
-one by one are bundled by hash. So the packing itself sees at most a fixed
+Equal texts form a group and go to one shard. Only a group that no shard has
+room for is split into pieces. Groups too small to place one by one are bundled
+by hash and even out the shards. So the packing itself sees at most a fixed
 number of items per shard, however many documents there are, and runs on the
 driver: items are placed from large to small, each on the shard where the dot
 product of its vector with the shard's residual capacity is highest.
@@ -10,14 +10,17 @@ product of its vector with the shard's residual capacity is highest.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runsight.llm.source_mixing import word_count
 from runsight.plans.workspace import written
 
-#: An item holds at most about this part of a shard in every dimension.
+#: A group that holds this part of a shard in some dimension is placed by itself; a split one has pieces of about this size.
 PIECES_PER_SHARD = 64
 #: Bundles of small groups, per shard.
 BUNDLES_PER_SHARD = 64
@@ -30,36 +33,43 @@ DIMENSIONS = ["size", "tokens", "rows"]
 SLACK = np.array([0.0, 0.25, 0.5])
 
 
-def pack_vectors(items: np.ndarray, shards: int, slack: np.ndarray = SLACK) -> np.ndarray:
+def pack_vectors(items: np.ndarray, shards: int, slack: np.ndarray = SLACK, total: np.ndarray | None = None) -> np.ndarray:
     """The shard of each item, a row of sizes by dimension.
 
     Among the shards where an item fits in every dimension, it goes where the
     dot product with the residual capacity is highest. If it fits nowhere, it
-    goes where the largest overflow is smallest.
+    goes where the largest overflow is smallest. With ``total``, the items are
+    only a part of what the shards will hold; one that fits nowhere gets -1.
     """
-    total = items.sum(axis=0)
+    partial = total is not None
+    total = total if partial else items.sum(axis=0)
     vectors = items / np.maximum(total / shards, 1e-9)
     residual = np.ones((shards, items.shape[1])) + slack
     placed = np.zeros(len(items), np.int64)
     for k in np.argsort(-vectors.max(axis=1), kind="stable"):
         left = residual - vectors[k]
-        fits = (left >= 0).all(axis=1)
+        fits = (left >= -1e-9).all(axis=1)
+        if partial and not fits.any():
+            placed[k] = -1
+            continue
         placed[k] = np.argmax(np.where(fits, residual @ vectors[k], -np.inf)) if fits.any() else np.argmax(left.min(axis=1))
         residual[placed[k]] -= vectors[k]
     return placed
 
 
 def _with_items(measured: DataFrame, shards: int) -> DataFrame:
-    """Add ``item``: what is placed together. Heavy groups are split over several items by a hash of the document id."""
-    total = measured.agg(*[F.greatest(F.sum(c), F.lit(1)).alias(c) for c in DIMENSIONS]).first()
-    part = F.greatest(*[F.col(c) / F.lit(float(total[c] or 1)) for c in DIMENSIONS]) * F.lit(float(shards * PIECES_PER_SHARD))
-    heavy = (
-        measured.groupBy("group")
-        .agg(*[F.sum(c).alias(c) for c in DIMENSIONS])
-        .filter(part >= 1)
-        .select("group", F.ceil(part).alias("pieces"))
-    )
+    """Add ``item``: what is placed together. A group that fits nowhere is split over several items by a hash of the document id."""
+    row = measured.agg(*[F.greatest(F.sum(c), F.lit(1)).alias(c) for c in DIMENSIONS]).first()
+    total = np.array([row[c] or 1 for c in DIMENSIONS], float)
+    part = F.greatest(*[F.col(c) / F.lit(float(t)) for c, t in zip(DIMENSIONS, total)]) * F.lit(float(shards * PIECES_PER_SHARD))
+    sums = measured.groupBy("group").agg(*[F.sum(c).alias(c) for c in DIMENSIONS]).withColumn("part", part)
     # At most PIECES_PER_SHARD groups per shard and dimension can be heavy.
+    found = sums.filter("part >= 1").orderBy("group").collect()
+    fitting = pack_vectors(np.array([[r[c] for c in DIMENSIONS] for r in found], float).reshape(-1, len(DIMENSIONS)), shards, total=total) >= 0
+    heavy = measured.sparkSession.createDataFrame(
+        [(r["group"], 1 if fits else math.ceil(r["part"])) for r, fits in zip(found, fitting)],
+        T.StructType([measured.schema["group"], T.StructField("pieces", T.LongType())]),
+    )
     joined = measured.join(F.broadcast(heavy), "group", "left")
     piece = F.pmod(F.xxhash64("doc_id", "size"), F.col("pieces"))
     bundle = F.pmod(F.xxhash64("group"), F.lit(shards * BUNDLES_PER_SHARD))

@@ -86,6 +86,18 @@ def test_shards_are_even_and_slots_gapless(docs, rows, none):
     assert shard_packing.with_shards(docs, 3).columns == ["doc_id", "text", "source", "shard"]
 
 
+def test_copies_stay_together_if_a_shard_has_room(spark):
+    # Made-up texts: three groups of copies of under half a shard each, one group larger than a shard, and single ones.
+    texts = [c * 100 for c in "abc" for _ in range(20)] + ["d" * 100] * 150 + [f"{k:0100}" for k in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, rows = defaultdict(set), Counter()
+    for r in shard_packing.shard_documents(docs, 3).collect():
+        shards[texts[r["doc_id"]][0]].add(r["shard"])
+        rows[r["shard"]] += 1
+    assert [len(shards[c]) for c in "abc"] == [1, 1, 1] and len(shards["d"]) > 1
+    assert max(rows.values()) <= 1.1 * len(texts) / 3
+
+
 def test_packing_prefers_the_shard_with_matching_room():
     items = np.array([[8, 1], [1, 8], [1, 8], [8, 1]], float)
     placed = shard_packing.pack_vectors(items, 2, np.zeros(2))
