@@ -154,7 +154,9 @@ def hit_words(hit: str = "hit"):
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """The documents that share no window with a benchmark item, with all their columns.
 
-    Rows that repeat a ``doc_id`` go if one of them is hit.
+    Rows that repeat a ``doc_id`` go if one of them is hit. Those without an id
+    are judged by their own text.
     """
-    hit = find_benchmark_words(docs, benchmark, n).filter(F.size("hit") > 0).select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    own_id = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"], F.lit("no id")))
+    hit = find_benchmark_words(docs.withColumn("doc_id", own_id), benchmark, n).filter(F.size("hit") > 0).select("doc_id").distinct()
+    return docs.join(hit.withColumnRenamed("doc_id", "hit_id"), own_id == F.col("hit_id"), "left_anti")

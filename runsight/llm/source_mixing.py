@@ -27,6 +27,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def own_id() -> Column:
+    """The document's id or, if it has none, a hash of its source and text, so that such documents do not share one."""
+    return F.coalesce("doc_id", F.xxhash64("source", "text", F.lit("no id")))
+
+
 def share_budget(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
     """Split ``total`` by weight; no share exceeds ``most`` times its size, and what is cut goes to the others by weight."""
     shares, open_ = [0.0] * len(sizes), [k for k, n in enumerate(sizes) if n and weights[k] > 0]
@@ -112,9 +117,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is taken.
 
     Rows that share a ``doc_id`` share the decision that ``mix_sources`` takes
-    for the first of them.
+    for the first of them. Each document without an id has its own.
     """
-    taken = mix_sources(docs, **options).groupBy("doc_id").agg(F.min("epochs").alias("epochs"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).filter("epochs > 0")
+    taken = mix_sources(docs.withColumn("doc_id", own_id()), **options).groupBy("doc_id").agg(F.min("epochs").alias("epochs"))
+    rows = docs.select(F.struct("*").alias("doc"), own_id().alias("own_id"))
+    joined = rows.join(taken, F.col("own_id") == F.col("doc_id")).filter("epochs > 0")
     return joined.select("doc", F.explode(F.sequence(F.lit(1), F.col("epochs").cast("int")))).select("doc.*")

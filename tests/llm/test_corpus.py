@@ -265,6 +265,17 @@ def test_page_languages(spark):
     assert len(found) == 5 and [by_page[k] for k in (1, 2, 3, 4)] == ["de", "de", "en", "de"]
 
 
+def test_documents_without_an_id_are_judged_one_by_one(spark):
+    # Made-up texts without ids: one holds a benchmark item, and a small budget takes only some of them.
+    leak = "one two three four five six seven eight nine ten"
+    texts = [leak, *(f"clean text number {k}" for k in range(20))]
+    docs = spark.createDataFrame([(None, t, "a", "own") for t in texts] + [(1, "word " * 40, "b", "own")], SCHEMA)
+    clean = decontamination.without_benchmark(docs, spark.createDataFrame([("x", leak)], "item_id string, text string"))
+    assert sorted(r["text"] for r in clean.collect()) == sorted([*texts[1:], "word " * 40])
+    mixed = source_mixing.mixed_documents(docs, weights=(1, 2)).filter("source = 'a'")
+    assert 0 < mixed.distinct().count() < len(texts)
+
+
 def test_pipeline_keeps_one_of_similar(spark, rows, none):
     # Made-up odd rows: a repeated one, and texts without an id.
     odd = [*rows, rows[0], (None, "no id", "s1", "own"), (None, "no id either", "s1", "own")]
