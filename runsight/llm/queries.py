@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsight.llm import decontamination, digest_merge, language_evidence, license_scan, repeated_spans, shard_packing, shingle_join, source_mixing, subword_quality, token_files
+from runsight.llm import (
+    decontamination,
+    digest_merge,
+    language_evidence,
+    license_scan,
+    ranked_search,
+    repeated_spans,
+    shard_packing,
+    shingle_join,
+    source_mixing,
+    subword_quality,
+    target_resampling,
+    token_files,
+    url_filter,
+)
 from runsight.plans.workspace import new_folder
 from runsight.sources import table_path
 
@@ -15,6 +29,9 @@ SHARDS = 40
 #: The tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends each document.
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 2
+#: Addresses that are always taken or left out; the longest rule that fits counts.
+ALLOWED = ("com/", "www.example.com/en/")
+BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +123,21 @@ def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page, from its text, markup, address and host."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     return language_evidence.identify_languages(pages, documents(spark, data_dir))
+
+
+def filter_page_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to take or leave out, by their addresses alone."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return url_filter.judge_addresses(pages, documents(spark, data_dir), ALLOWED, BLOCKED)
+
+
+def draw_benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those that read like the benchmark more likely."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return target_resampling.draw_like_target(documents(spark, data_dir), benchmark, percent=25, seed=7)
+
+
+def search_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return ranked_search.rank_documents(documents(spark, data_dir), benchmark, most=10)
