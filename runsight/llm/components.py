@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runsight.plans.workspace import written
@@ -14,9 +14,12 @@ def _to_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(low.select("a", F.least("a", "low").alias("low")), "a")
 
 
-def _state(edges: DataFrame) -> tuple:
-    """A checksum of the edges, equal only if nothing changed."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The distinct edges, written, and a checksum of them, equal only if nothing changed."""
+    seen = Observation()
+    state = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("sum")]
+    edges = written(edges.filter("a > b").distinct().observe(seen, *state), "component-edges")
+    return edges, tuple(seen.get.values())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,17 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node it knows. A node with very many neighbours is aggregated
     before it is shuffled. Nodes without edges are not returned.
     """
-    kept = F.col("a") > F.col("b")
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter(kept).distinct()
-    edges = written(edges, "component-edges")
-    before = _state(edges)
+    edges, before = _stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _to_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         smaller = _to_smallest(larger)
         pairs = F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
-        edges = written(smaller.select(pairs.alias("p")).select("p.*").filter(kept).distinct(), "component-edges")
-        state = _state(edges)
+        edges, state = _stored(smaller.select(pairs.alias("p")).select("p.*"))
         if state == before:
             break
         before = state

@@ -1,18 +1,17 @@
 """Documents whose sets of word shingles are nearly equal, by filters under many token orders.
 
 Two sets with a Jaccard similarity of 0.8 have the same first token under most
-random orders of all tokens. So each document keeps its first token under
-``ORDERS`` global orders, and a filter joins the first tokens of ``JOINED``
-orders: only documents that agree under all of them become candidates. With
-``FILTERS`` such filters, a pair at the threshold is missed with a probability
-of about one in 20,000, and a closer pair far less often.
-
-Each document is first compared with the first one of every bucket, and linked
-documents grow together into components. Then all documents that share a bucket
-but not a component are compared with each other, so no link depends on which
-document comes first. Those in crowded buckets go through more and stricter
-filters instead, whose buckets are smaller and compared whole as well. What the first tokens under all orders rule out is
-dropped; every link is verified on the whole texts.
+random orders of all tokens. So each document takes its first token under many
+global orders, and a filter intersects ``JOINED`` of them: only documents that
+agree under all of these orders meet in a bucket. There are ``FILTERS`` such
+filters, each with orders of its own, and one is enough to bring a pair
+together. All of them miss a pair at the threshold with a probability of
+(1 - 0.8**5)**40, about one in eight million, and a closer pair far less often.
+
+The documents of a bucket carry their shingles with them and are compared
+exactly, within the task. It returns only as many links as it takes to hold
+its groups together, so the rows of a large family grow with its size, not with
+its pairs.
 """
 
 from __future__ import annotations
@@ -29,26 +28,14 @@ from runsight.llm.components import connected_components
 from runsight.plans.workspace import written
 
 WORDS = 5
-ORDERS = 96
 JOINED = 5
 FILTERS = 40
-#: A pair at similarity 0.8 shares 77 of 96 first tokens on average; fewer than 56 is beyond five standard deviations.
-SHARED = 56
-#: Text of the documents that a task compares with as much other text, and about how many pairs it looks at.
-BLOCK_BYTES = 8 << 20
-BLOCK_PAIRS = 50_000
-#: Larger buckets are told apart by the stricter filters.
-CROWD = 512
-#: Documents of one bucket that a task compares with each other, or with as many others.
-BLOCK = 512
-#: Pairs whose first tokens are compared in one go.
-PAIRS = 1 << 16
-
-_random = np.random.default_rng(11)
-_ORDERS = _random.integers(0, 1 << 63, (ORDERS, 2), np.uint64) | np.uint64(1)
-_FILTERS = np.stack([_random.choice(ORDERS, JOINED, replace=False) for _ in range(FILTERS)])
-#: Stricter filters, so many that a pair at the threshold is missed even less often than by those above.
-_FINER = np.stack([_random.choice(ORDERS, 8, replace=False) for _ in range(200)])
+#: Shingles that one block of a bucket holds; a document counts as ``LEAST`` at least. A task compares two blocks.
+BLOCK = 1 << 20
+LEAST = 128
+
+_ORDERS = np.random.default_rng(11).integers(0, 1 << 63, (FILTERS * JOINED, 2), np.uint64) | np.uint64(1)
+
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
     """Each row's distinct shingle hashes, sorted. A row of fewer than n words has one shingle, without words none."""
@@ -70,24 +57,16 @@ def first_tokens(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat((tokens ^ flip) * factor, starts) for flip, factor in _ORDERS], axis=1)
 
 
-def _finer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint16).reshape(-1, ORDERS).astype(np.uint64)
-        keys = np.stack([ta.ngrams(tokens[:, f].ravel(), len(f))[:: len(f)] + np.uint64(k) for k, f in enumerate(_FINER)], axis=1)
-        ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(_FINER))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))], ["doc_id", "keys"])
-
-
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = ta.text_bytes(batch.column("text"))
         for first, last in ta.blocks(offsets):
             sets = shingle_sets(data, offsets[first : last + 1])
             full = [k for k, s in enumerate(sets) if len(s)]
-            tokens = np.zeros((len(sets), ORDERS), np.uint64)
+            tokens = np.zeros((len(sets), len(_ORDERS)), np.uint64)
             if full:
                 tokens[full] = first_tokens([sets[k] for k in full])
-            keys = np.stack([ta.ngrams(tokens[:, f].ravel(), JOINED)[::JOINED] + np.uint64(k) for k, f in enumerate(_FILTERS)], axis=1)
+            keys = ta.ngrams(tokens.ravel(), JOINED)[::JOINED].reshape(-1, FILTERS) + np.arange(FILTERS, dtype=np.uint64)
             with np.errstate(over="ignore"):
                 identity = [ta.mix(s).sum(dtype=np.uint64) ^ (ta.mix(~s).sum(dtype=np.uint64) << np.uint64(1)) for s in sets]
             ends = np.arange(len(sets) + 1, dtype=np.int32)
@@ -96,172 +75,102 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("doc_id").slice(first, last - first),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array(identity, np.uint64).view(np.int64)),
-                    pa.array([t.astype(np.uint16).tobytes() for t in tokens], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends * FILTERS), pa.array(keys.ravel().view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "identity", "tokens", "keys"],
+                ["doc_id", "n_shingles", "identity", "keys"],
             )
 
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, identity long, tokens binary, keys array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, identity long, keys array<long>"
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, ORDERS) for c in ("tokens_a", "tokens_b"))
-        shared = pa.array((a == b).sum(axis=1).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), shared], ["a", "b", "shared"])
-
-
-def shared_tokens(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Under how many orders each pair (``a``, ``b``) has the same first token."""
-    of_a, of_b = (sketches.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(_count_shared, "a long, b long, shared int")
-
-
-def first_partners(filtered: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of each document with the first one in every bucket that its ``keys`` name."""
-    filters = filtered.select("doc_id", F.explode("keys").alias("key"))
-    buckets = filters.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    return filters.join(buckets, "key").select(F.col("doc_id").alias("a"), "b").filter("a != b").distinct()
-
-
-def _open_buckets(filtered: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents of every bucket that holds several components: ``doc_id``, ``component``, ``key`` and the bucket's size ``n``."""
-    component = F.coalesce("component", "doc_id").alias("component")
-    labelled = filtered.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = labelled.select("doc_id", component, F.explode("keys").alias("key"))
-    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(buckets.filter("low != high").select("key", "n"), "key")
-
-
-def _alike(rows: pa.Table) -> pa.RecordBatch:
-    """The pairs within each cell of the sorted rows that are of two components and share enough first tokens."""
-    cell, doc, component, side = (rows.column(c).to_numpy() for c in ("cell", "doc_id", "component", "side"))
-    tokens = np.frombuffer(b"".join(rows.column("tokens").to_pylist()), np.uint16).reshape(-1, ORDERS)
-    partners = np.searchsorted(cell, cell, "right") - np.arange(len(cell)) - 1
-    ends, found, start = np.cumsum(partners), [np.zeros((3, 0), np.int64)], 0
-    while start < len(cell):
-        done = ends[start] - partners[start]
-        stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS, "right")))
-        a = np.repeat(np.arange(start, stop), partners[start:stop])
-        b = a + 1 + np.arange(len(a)) - np.repeat(ends[start:stop] - partners[start:stop] - done, partners[start:stop])
-        apart = (component[a] != component[b]) & ((side[a] == 0) | (side[a] != side[b]))
-        a, b = a[apart], b[apart]
-        shared = np.count_nonzero(tokens[a] == tokens[b], axis=1)
-        likely = shared >= SHARED
-        a, b = doc[a[likely]], doc[b[likely]]
-        found.append(np.stack([np.maximum(a, b), np.minimum(a, b), shared[likely]]))
-        start = stop
-    a, b, shared = np.concatenate(found, axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(shared.astype(np.int32))], ["a", "b", "shared"])
-
-
-def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rest = None
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([rest, rows]) if rest is not None else rows
-        # The last cell may go on in the next batch.
-        cell = rows.column("cell").to_numpy()
-        whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
-        rest = rows.slice(whole)
-        if whole:
-            yield _alike(rows.slice(0, whole))
-    if rest is not None and len(rest):
-        yield _alike(rest)
-
-
-def partners_apart(filtered: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs (``a`` > ``b``) that share a bucket but not a component, if they have ``SHARED`` first tokens in common.
-
-    Documents of a bucket above ``CROWD`` meet in the buckets of the stricter
-    filters instead. One that is large even there is dealt into blocks, and
-    every two blocks meet in a cell of their own, so no task holds more than two
-    blocks of it at once.
+        data, offsets = ta.text_bytes(batch.column("text"))
+        for first, last in ta.blocks(offsets):
+            sets = [s.tobytes() for s in shingle_sets(data, offsets[first : last + 1])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+
+def joining_links(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
+    """Links between the sets that are similar enough, as few as hold all their groups together.
+
+    One set after the other is compared with all sets. Those of the largest
+    group need no turn: whatever lies outside of it has one.
     """
-    members = written(_open_buckets(filtered, components), "open-buckets")
-    crowded = members.filter(F.col("n") > CROWD).select("doc_id").distinct()
-    if not crowded.isEmpty():
-        finer = filtered.select("doc_id", "tokens").join(crowded, "doc_id").mapInArrow(_finer_keys, "doc_id long, keys array<long>")
-        members = members.filter(F.col("n") <= CROWD).unionByName(_open_buckets(finer, components))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).join(filtered.select("doc_id", "tokens"), "doc_id")
-    met = dealt.select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    rows = met.select(
-        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-        "doc_id",
-        "component",
-        F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
-        "tokens",
-    )
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare_cells, "a long, b long, shared int").distinct()
+    starts = np.cumsum([0, *map(len, sets)])
+    _, columns = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes, held = np.diff(starts), np.zeros(columns.max() + 1, np.uint8)
+    group, waiting, largest, links = np.arange(len(sets)), np.ones(len(sets), bool), 0, []
+    while len(left := np.flatnonzero(waiting & (group != largest))):
+        one = left[0]
+        own = columns[starts[one] : starts[one + 1]]
+        held[own] = 1
+        both = np.add.reduceat(held[columns], starts[:-1], dtype=np.int64)
+        held[own] = 0
+        near = np.flatnonzero((100 * both >= threshold * (sizes + sizes[one] - both)) & (group != group[one]))
+        groups, first = np.unique(group[near], return_index=True)
+        links += [(one, other) for other in near[first]]
+        group[np.isin(group, groups)] = group[one]
+        waiting[one] = False
+        largest = np.bincount(group).argmax() if len(near) else largest
+    return links
 
 
 def _compare(threshold: int) -> callable:
+    def cell_links(rows: pa.Table) -> pa.RecordBatch:
+        cell, docs, found = rows.column("cell").to_numpy(), rows.column("doc_id").to_numpy(), []
+        sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
+        edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+        for first, last in zip(edges[:-1], edges[1:]):
+            found += [(docs[first + a], docs[first + b]) for a, b in joining_links(sets[first:last], threshold)]
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, known = None, {}
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            data, offsets = ta.text_bytes(batch.column("text"))
-            cell, a, b = (batch.column(c).to_pylist() for c in ("cell", "a", "b"))
-            linked = np.zeros(len(batch), bool)
-            for first, last in ta.blocks(offsets):
-                for k, s in enumerate(shingle_sets(data, offsets[first : last + 1]), first):
-                    if cell[k] != current:
-                        current, known = cell[k], {}
-                    if b[k] is None:
-                        known[a[k]] = s
-                    else:
-                        x, y = known[a[k]], known[b[k]]
-                        both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                        linked[k] = 100 * both >= threshold * (len(x) + len(y) - both)
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
+            cell = batch.column("cell").to_numpy()
+            # The last cell may go on in the next batch.
+            whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if held and len(cell) and (whole or held[-1].column("cell")[0].as_py() != cell[0]):
+                yield cell_links(pa.Table.from_batches([*held, batch.slice(0, whole)]))
+                held = []
+            elif whole:
+                yield cell_links(pa.Table.from_batches([batch.slice(0, whole)]))
+            held.append(batch.slice(whole))
+        if held:
+            yield cell_links(pa.Table.from_batches(held))
 
     return run
 
 
-def verified(pairs: DataFrame, texts: DataFrame, threshold: int = 80) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets have at least ``threshold`` percent of their union in common.
+def bucket_cells(filtered: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The documents (``doc_id``) to compare with each other in every ``cell``.
 
-    Documents are dealt into blocks, and the pairs between two blocks form a
-    cell. A text is read once per cell, however many pairs it has there.
+    A cell is a bucket of several documents. Buckets of the same documents count
+    as one. A large bucket is dealt into blocks, and every two blocks form a cell.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = F.lit(int(max(size / BLOCK_BYTES, (pairs.count() / BLOCK_PAIRS) ** 0.5)) + 1)
-    cell = F.pmod(F.xxhash64("a"), blocks) * blocks + F.pmod(F.xxhash64("b"), blocks)
-    celled = pairs.select(cell.alias("cell"), "a", "b")
-    needed = celled.select("cell", F.explode(F.array("a", "b")).alias("a")).distinct()
-    known = needed.join(texts.withColumnRenamed("doc_id", "a"), "a").select("cell", "a", F.lit(None).cast("long").alias("b"), "text")
-    rows = known.unionByName(celled.withColumn("text", F.lit(None).cast("string")))
-    # The texts of a cell come before its pairs.
-    ordered = rows.repartition("cell").sortWithinPartitions("cell", F.col("b").asc_nulls_first())
-    return ordered.mapInArrow(_compare(threshold), "a long, b long")
-
-
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs that are not yet in one component."""
-    of_a, of_b = (components.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    joined = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return joined.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).drop("of_a", "of_b")
-
-
-def _with_links(likely: DataFrame, links: DataFrame | None, docs: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
-    """Add the links among the ``likely`` pairs to ``links``; returns them and the components they form.
-
-    Each document's closest partner comes first; most other pairs then lie
-    within a component and need no look at their texts.
+    members = filtered.select("doc_id", F.greatest("n_shingles", F.lit(LEAST)).alias("size"), F.explode("keys").alias("key"))
+    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("all"))
+    buckets = buckets.filter("n > 1").groupBy("n", "all", "size").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    dealt = members.select("doc_id", "key").join(buckets.select("key", blocks.alias("blocks")), "key")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
+    met = dealt.select("*", F.explode(others).alias("other"))
+    return met.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "doc_id")
+
+
+def near_links(filtered: DataFrame, docs: DataFrame, threshold: int = 80) -> DataFrame:
+    """Links (``a``, ``b``) that connect all documents whose shingles have ``threshold`` percent of their union in common.
+
+    ``filtered`` holds the documents to compare, with ``n_shingles`` and the ``keys`` of their buckets.
     """
-    involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-    found = written(verified(best, texts, threshold), "links")
-    links = found if links is None else links.unionByName(found)
-    components = connected_components(links)
-    rest = written(_apart(likely.select("a", "b").join(best, ["a", "b"], "left_anti"), components), "candidate-pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(written(verified(rest, texts, threshold), "links"))
-        components = connected_components(links)
-    return links, components
+    cells = written(bucket_cells(filtered), "shingle-cells")
+    texts = docs.select("doc_id", "text").join(cells.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    sets = texts.mapInArrow(_shingles, "doc_id long, shingles binary")
+    rows = cells.join(sets, "doc_id").repartition("cell").sortWithinPartitions("cell")
+    return rows.select("cell", "doc_id", "shingles").mapInArrow(_compare(threshold), "a long, b long")
 
 
 def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
@@ -273,25 +182,23 @@ def link_similar(docs: DataFrame, threshold: int = 80) -> DataFrame:
     ``n_shingles`` and ``component_id``, the smallest id that links reach. A
     document of fewer words has its whole sequence as one shingle. Null and
     empty texts have none and stay alone. Rows that repeat an id need equal
-    texts; other columns are ignored.
+    texts; a row without an id joins the group of an equal text, if there is
+    one. No documents give no rows. A long text is read as a block of its own.
+    Other columns are ignored.
     """
     sketches = written(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH_SCHEMA), "shingle-sketches")
     # Equal sets are one node, named by their smallest id.
-    nodes = sketches.filter("n_shingles > 0").groupBy("identity", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    nodes = sketches.filter("n_shingles > 0").groupBy("identity", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     nodes = written(nodes.filter("doc_id is not null"), "shingle-nodes")
     kept = sketches.join(nodes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    compared = shared_tokens(first_partners(kept), kept.select("doc_id", "tokens")).filter(F.col("shared") >= SHARED)
-    compared = written(compared, "compared-pairs")
-    links, components = _with_links(compared, None, docs, threshold)
-    # Documents that are not linked to the first one of a bucket may be linked to any other.
-    untried = partners_apart(kept, components).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-    untried = written(untried, "compared-pairs")
-    if not untried.isEmpty():
-        links, components = _with_links(untried, links, docs, threshold)
-
-    named = nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "identity", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
-    return sketches.select("doc_id", "n_shingles", "identity").join(named, ["identity", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    components = connected_components(near_links(kept, docs, threshold))
+
+    linked = nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    named = linked.select("identity", "n_shingles", "n", F.coalesce("component", "doc_id").alias("component_id"))
+    rows = sketches.select("doc_id", "n_shingles", "identity")
+    # A text with a thousandth of all documents: there are at most a thousand, so their copies need no shuffle.
+    common = F.broadcast(named.filter(F.col("n") > sketches.count() / 1000).drop("n"))
+    keys = ["identity", "n_shingles"]
+    rest = rows.join(common, keys, "left_anti").join(named.drop("n"), keys, "left")
+    found = rows.join(common, keys).unionByName(rest)
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -174,12 +174,53 @@ def test_link_behind_longer_documents_with_the_same_passage(spark):
     assert {r["doc_id"]: r["component_id"] for r in shingle_join.link_similar(docs).collect()} == {k: min(k, 600) for k in range(602)}
 
 
-@pytest.mark.parametrize("n", [60, 700])
-def test_all_documents_of_a_bucket_are_compared(spark, n):
-    same = np.arange(shingle_join.ORDERS, dtype=np.uint16).tobytes()
-    docs = spark.createDataFrame([(k, bytearray(same), [1]) for k in range(n)], "doc_id long, tokens binary, keys array<long>")
-    pairs = shingle_join.partners_apart(docs, spark.createDataFrame([], "node long, component long"))
-    assert pairs.select("a", "b").distinct().count() == n * (n - 1) // 2
+def _groups(sets, threshold=80):
+    """Each set's smallest reachable index, by comparing all pairs."""
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_family_around_the_threshold(spark):
+    # Made-up texts on one template, most pairs of which are 65 to 85 percent similar.
+    rng = random.Random(3)
+    template = [str(rng.randrange(10**6)) for _ in range(200)]
+    texts = []
+    for k in range(400):
+        words = list(template)
+        for place in rng.sample(range(200), rng.choice([3, 4, 5, 6])):
+            words[place] = f"new{k}x{place}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    expected = _groups(sets)
+    assert 20 < len(set(expected)) < 380
+    assert {r["doc_id"]: r["component_id"] for r in shingle_join.link_similar(docs).collect()} == dict(enumerate(expected))
+
+
+def test_few_links_hold_all_groups_together():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.choice(40, 25)).astype(np.uint64) for _ in range(150)]
+    links = shingle_join.joining_links(sets, 60)
+    expected = _groups([set(s.tolist()) for s in sets], 60)
+    assert len(links) == 150 - len(set(expected))
+    group = list(range(150))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert group == expected
+
+
+def test_blocks_of_a_large_bucket_all_meet(spark):
+    docs = spark.createDataFrame([(k, 5, [1, 2]) for k in range(60)], "doc_id long, n_shingles long, keys array<long>")
+    cells = defaultdict(set)
+    for r in shingle_join.bucket_cells(docs, block=15 * shingle_join.LEAST).collect():
+        cells[r["cell"]].add(r["doc_id"])
+    assert len(cells) == 6 and {(a, b) for c in cells.values() for a in c for b in c} == {(a, b) for a in range(60) for b in range(60)}
 
 
 def test_repeated_strings_are_cut(docs, rows, none):
