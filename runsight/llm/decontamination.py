@@ -157,6 +157,8 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Dat
     Rows that repeat a ``doc_id`` go if one of them is hit. Those without an id
     are judged by their own text.
     """
-    own_id = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"], F.lit("no id")))
+    own_id = F.coalesce("doc_id", F.xxhash64("text", F.lit("no id")))
     hit = find_benchmark_words(docs.withColumn("doc_id", own_id), benchmark, n).filter(F.size("hit") > 0).select("doc_id").distinct()
-    return docs.join(hit.withColumnRenamed("doc_id", "hit_id"), own_id == F.col("hit_id"), "left_anti")
+    # As one value, the document can't clash with the columns that it is joined to.
+    rows = docs.select(F.struct("*").alias("doc"), own_id.alias("own_id"))
+    return rows.join(hit, F.col("own_id") == F.col("doc_id"), "left_anti").select("doc.*")

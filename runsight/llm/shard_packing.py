@@ -137,8 +137,10 @@ def number_slots(assigned: DataFrame, ranges: int) -> DataFrame:
 def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     """The documents with all their columns and their ``shard``; rows that share a ``doc_id`` stay together.
 
-    An own column named ``shard`` is replaced.
+    Documents without an id are placed by their texts. An own column named
+    ``shard`` is replaced.
     """
-    placed = shard_documents(docs, shards).groupBy("doc_id").agg(F.min("shard").alias("shard"))
-    rows = docs.drop("shard").select(F.struct("*").alias("doc"))
-    return rows.join(placed, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).select("doc.*", "shard")
+    own_id = F.coalesce("doc_id", F.xxhash64("text", F.lit("no id")))
+    placed = shard_documents(docs.withColumn("doc_id", own_id), shards).groupBy("doc_id").agg(F.min("shard").alias("shard"))
+    rows = docs.drop("shard").select(F.struct("*").alias("doc"), own_id.alias("own_id"))
+    return rows.join(placed, F.col("own_id") == F.col("doc_id")).select("doc.*", "shard")

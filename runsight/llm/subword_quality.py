@@ -151,7 +151,11 @@ def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, model: np.ndarray, least: float = 0.5) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns; nothing is shuffled."""
+    """The documents that score at least ``least``, with all their columns; nothing is shuffled.
+
+    Null and empty texts score what the layer alone says and stay if that is
+    enough. Repeated rows are judged alike, and long texts as a whole.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
