@@ -167,7 +167,7 @@ def near_links(filtered: DataFrame, docs: DataFrame, threshold: int = 80) -> Dat
     ``filtered`` holds the documents to compare, with ``n_shingles`` and the ``keys`` of their buckets.
     """
     cells = written(bucket_cells(filtered), "shingle-cells")
-    texts = docs.select("doc_id", "text").join(cells.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(cells.select("doc_id").distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     sets = texts.mapInArrow(_shingles, "doc_id long, shingles binary")
     rows = cells.join(sets, "doc_id").repartition("cell").sortWithinPartitions("cell")
     return rows.select("cell", "doc_id", "shingles").mapInArrow(_compare(threshold), "a long, b long")
