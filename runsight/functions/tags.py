@@ -41,12 +41,14 @@ def parse_tag(tag: Column) -> Column:
     """Strict JSON object or NULL.
 
     ``try_parse_json`` rejects single quotes, truncation and duplicate keys, but
-    not text after the first document. As the only element of a list, the tag
-    can't be followed by anything.
+    not text after the first document. So the tag is parsed as the first element
+    of a list whose second one is the tag's own hash: whatever follows the
+    object moves the hash from its place or closes the list before it.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), tag, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(looks_like_object(tag) & alone, F.try_variant_get(listed, "$[0]", "variant"))
+    seal = F.xxhash64(tag)
+    listed = F.try_parse_json(F.concat(F.lit("["), tag, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_variant_get(listed, "$[1]", "long") == seal
+    return F.when(looks_like_object(tag) & sealed, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def tag_key(variant: Column, key: str, dtype: str = "string") -> Column:

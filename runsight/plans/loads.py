@@ -72,7 +72,7 @@ def append_problem_runs(store: MonitorStore, history: DataFrame, slow_ms: int =
     rows = history.filter(F.coalesce(problem, F.lit(False)))
     if mark is not None:
         rows = rows.filter(F.col("start_time") > ts(mark))
-    return store.write_partitioned(STAGED, stage_records(rows), "run_date", mode="append").select(*STAGED_COLUMNS)
+    return store.write_partitioned(STAGED, stage_records(rows), "run_date", mode="append", key="query_id").select(*STAGED_COLUMNS)
 
 
 def missed_by_mark(stored: DataFrame, late: DataFrame, mark: dt.datetime) -> DataFrame:

@@ -3,10 +3,11 @@
 Plain Parquet has no UPDATE or MERGE, and a job may not overwrite a path it is
 reading. The store therefore works in two shapes:
 
-* **Partitioned by day** (staged runs). An upsert computes the new content of
-  only the touched ``run_date`` partitions, writes it to a staging folder (which
-  also cuts the lineage to the old files), then swaps those partitions in with
-  dynamic partition overwrite. Untouched days are never rewritten.
+* **Partitioned by day** (staged runs). An upsert writes its batch once, asks the
+  key filters of the stored days which of them may hold its keys, and opens only
+  those. It writes their new content to a staging folder (which also cuts the
+  lineage to the old files), then swaps the days in with dynamic partition
+  overwrite. Other days are neither read nor rewritten.
 * **Versioned** (everything else). Each full write lands in a new
   ``version=<n>`` folder and readers take the highest version; an append adds
   files to the current version. A failed job leaves the previous version intact.
@@ -18,15 +19,26 @@ it from the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runsight.plans.key_filters import key_filters, parts_that_may_hold
 from runsight.plans.workspace import work_root
 
 VERSION = "version"
 #: False in the row that stands for a partition without rows.
 LIVE = "_live"
+#: The folder name that Spark gives to a partition whose value is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+FILTER_SCHEMA = "blocks long, block long, bits binary, part string"
+
+
+def part_name(partition: str) -> Column:
+    """The name of the folder that a row's partition is stored under."""
+    return F.coalesce(F.col(partition).cast("string"), F.lit(NO_VALUE))
 
 
 class MonitorStore:
@@ -90,14 +102,61 @@ class MonitorStore:
 
     # Day-partitioned tables -------------------------------------------------
 
-    def write_partitioned(self, table: str, df: DataFrame, partition: str, mode: str = "overwrite") -> DataFrame:
-        """Write ``df`` partitioned by ``partition``; ``mode`` is overwrite or append."""
+    def _parts(self, folder: str) -> set[str]:
+        """The partition values that a folder holds, as text."""
+        return {unquote(c.split("=", 1)[1]) for c in self._children(folder) if "=" in c}
+
+    def _staged(self, table: str, df: DataFrame) -> DataFrame:
+        """Write rows that are used several times to a folder of their own and return them read back."""
+        path = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _write_filters(self, table: str, keys: DataFrame, mode: str) -> None:
+        """Write the key filters of the partitions in ``keys``; those of other partitions stay."""
+        writer = key_filters(keys).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("part")
+        writer.parquet(f"{self.root}/_keys/{table}")
+
+    def write_partitioned(self, table: str, df: DataFrame, partition: str, mode: str = "overwrite", key: str | None = None) -> DataFrame:
+        """Write ``df`` partitioned by ``partition``; ``mode`` is overwrite or append.
+
+        Key filters that the new rows outdate are extended if ``key`` names the
+        key, and else dropped; the next upsert makes those that are missing.
+        """
+        filters = f"{self.root}/_keys/{table}"
+        if known := self._parts(filters):
+            if mode == "append" and key:
+                df = self._staged(table, df)
+                keys = df.select(part_name(partition).alias("part"), F.col(key).alias("key"))
+                self._write_filters(table, keys.filter(F.col("part").isin(*known)), "append")
+            else:
+                self.spark.createDataFrame([], FILTER_SCHEMA).write.mode("overwrite").partitionBy("part").parquet(filters)
         rows = df.withColumn(LIVE, F.lit(True))
         if not self._children(f"{self.root}/_schema/{table}"):
             rows.limit(0).write.parquet(f"{self.root}/_schema/{table}")
         rows.write.mode(mode).partitionBy(partition).parquet(self.path(table))
         return self.read(table)
 
+    def parts_holding(self, table: str, keys: DataFrame, key: str, partition: str, among: Iterable[str] | None = None) -> set[str]:
+        """The partitions (of ``among``, or all) with stored rows that share a ``key`` with ``keys``.
+
+        Only the partitions that their filters name are opened, for their keys.
+        """
+        stored = self.read(table)
+        parts = self._parts(self.path(table)) if among is None else set(among)
+        if stored is None or not parts:
+            return set()
+        stored = stored.select(part_name(partition).alias("part"), F.col(key).alias("key"))
+        if missing := parts - self._parts(f"{self.root}/_keys/{table}"):
+            self._write_filters(table, stored.filter(F.col("part").isin(*missing)), "overwrite")
+        filters = self.spark.read.schema(FILTER_SCHEMA).parquet(f"{self.root}/_keys/{table}").filter(F.col("part").isin(*parts))
+        wanted = keys.select(F.col(key).alias("key")).distinct()
+        likely = [r["part"] for r in parts_that_may_hold(filters, wanted).collect()]
+        if not likely:
+            return set()
+        found = stored.filter(F.col("part").isin(*likely)).join(wanted, "key", "left_semi").select("part").distinct()
+        return {r["part"] for r in found.collect()}
+
     def upsert(
         self,
         table: str,
@@ -111,18 +170,19 @@ class MonitorStore:
         With ``order`` a batch row replaces a stored row only when its ``order``
         value is not lower (NULL lowest), so an older record never overwrites a
         newer one. Only partitions holding batch rows, or stored rows they
-        replace, are rewritten.
+        replace, are read and rewritten.
         """
         stored = self.read(table)
         if stored is None:
             return self.write_partitioned(table, batch, partition)
         cols = stored.columns
-        batch = batch.select(*cols)
-        keys = batch.select(key).distinct()
-        replaced_days = stored.join(keys, key, "left_semi").select(partition)
-        # Distinct days are bounded by the table's retention, so this side stays small.
-        touched = F.broadcast(batch.select(partition).union(replaced_days).distinct())
-        affected = stored.join(touched, partition, "left_semi")
+        batch = self._staged(table, batch.select(*cols))
+        # Partitions such as days are bounded by the table's retention, so their names fit the driver.
+        touched = {r[0] for r in batch.select(part_name(partition)).distinct().collect()}
+        touched |= self.parts_holding(table, batch, key, partition, self._parts(self.path(table)) - touched)
+        if not touched:
+            return stored
+        affected = stored.filter(part_name(partition).isin(*touched))
         rank = [F.col("_from_batch").desc()]
         if order is not None:
             rank = [F.col(order).desc_nulls_last()] + rank
@@ -133,11 +193,13 @@ class MonitorStore:
             .filter(F.col("_rn") == 1)
             .select(*cols)
         )
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").parquet(staging)
-        kept = self.spark.read.parquet(staging).select(*cols, F.lit(True).alias(LIVE))
+        kept = self._staged(table, merged).withColumn(LIVE, F.lit(True))
+        # The filters come first and know old and new keys, so they are right whether or not the next write ends.
+        self._write_filters(table, affected.unionByName(batch).select(part_name(partition).alias("part"), F.col(key).alias("key")), "overwrite")
         # A day that has lost its last row is overwritten too, by a row that readers leave out.
-        emptied = touched.join(kept, partition, "left_anti").withColumn(LIVE, F.lit(False))
+        names = self.spark.createDataFrame([(None if t == NO_VALUE else t,) for t in sorted(touched)], "part string")
+        days = names.select(F.col("part").cast(stored.schema[partition].dataType).alias(partition))
+        emptied = F.broadcast(days).join(kept, partition, "left_anti").withColumn(LIVE, F.lit(False))
         (
             kept.unionByName(emptied, allowMissingColumns=True)
             .write.mode("overwrite")

@@ -20,7 +20,8 @@ from runsight.operators import marts
 from runsight.operators.investigations import warehouse_load_by_hour
 from runsight.operators.staging import STAGED_COLUMNS, latest_record, stage_records
 from runsight.plans import loads, refresh
-from runsight.plans.store import MonitorStore
+from runsight.plans.store import MonitorStore, part_name
+from runsight.plans.workspace import written
 from runsight.sources import QUERY_HISTORY_SCHEMA
 
 HOURLY_LOAD = "warehouse_hourly_load"
@@ -58,12 +59,13 @@ def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: str | None = Non
         if recorded is not None:
             store.upsert(loads.STAGED, latest_record(stage_records(batch)), "query_id", "run_date", order="end_time")
             return recorded
-    staged = latest_record(stage_records(batch))
+    staged = written(latest_record(stage_records(batch)), "staged-batch")
     stored = loads.read_staged(store)
     if stored is None:
         changed = staged.select("query_id")
     else:
-        prev = stored.select("query_id", F.col("end_time").alias("_prev_end"), F.lit(True).alias("_known"))
+        days = store.parts_holding(loads.STAGED, staged, "query_id", "run_date")
+        prev = stored.filter(part_name("run_date").isin(*days)).select("query_id", F.col("end_time").alias("_prev_end"), F.lit(True).alias("_known"))
         end, before = F.col("end_time"), F.col("_prev_end")
         newer = F.col("_known").isNull() | (end > before) | (before.isNull() & end.isNotNull())
         changed = staged.join(prev, "query_id", "left").filter(newer).select("query_id")
