@@ -1,7 +1,7 @@
 """Lexical incident search with BM25 over incident summaries.
 
 The index is two tables: postings ``(term, incident_id, tf, doc_length)`` and
-documents (the 13 returnable incident columns plus the summary's hash). A batch
+documents (the 13 returnable incident columns plus a hash of them). A batch
 of search requests is answered with joins: request terms meet the postings of
 their terms, scores are summed per (request, document), filters are applied by
 joining the documents, and the top hits per request come from a window with a
@@ -42,11 +42,16 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def version_of_row() -> Column:
+    """A hash that changes with any returnable column of an incident."""
+    return F.xxhash64(F.to_json(F.struct(*RETURNABLE_COLUMNS)))
+
+
 def documents(incidents: DataFrame, on: str = "incident_summary", analyzer=tokens) -> DataFrame:
-    """The indexed documents: incidents with a text, their returnable columns and a text hash."""
+    """The indexed documents: incidents with a text, their returnable columns and the ``version`` of these."""
     extra = [] if on in RETURNABLE_COLUMNS else [on]
     return incidents.filter(F.col(on).isNotNull()).select(
-        *RETURNABLE_COLUMNS, *extra, F.sha2(F.col(on), 256).alias("text_hash"),
+        *RETURNABLE_COLUMNS, *extra, version_of_row().alias("version"),
         F.size(analyzer(F.col(on))).cast("bigint").alias("doc_length"),
     )
 
@@ -245,24 +250,3 @@ def search_results_json(hits: DataFrame, docs: DataFrame, parsed: DataFrame) ->
     out = valid.select("request_id").join(grouped, "request_id", "left")
     body = F.array_join(F.transform(F.coalesce(F.col("hits"), F.array()), lambda h: h["obj"]), ",")
     return out.select("request_id", F.concat(F.lit('{"results":['), body, F.lit("]}")).alias("results"))
-
-
-def changed_documents(incidents: DataFrame, docs: DataFrame, on: str = "incident_summary") -> DataFrame:
-    """Incidents whose text is new or changed since ``docs`` was built."""
-    current = documents(incidents, on)
-    return current.join(docs.select("incident_id", "text_hash"), ["incident_id", "text_hash"], "left_anti")
-
-
-def refresh_index(post: DataFrame, docs: DataFrame, incidents: DataFrame, on: str = "incident_summary") -> tuple[DataFrame, DataFrame]:
-    """Postings and documents equal to a rebuild, re-tokenising only new or changed documents.
-
-    Documents whose text became NULL or that disappeared are dropped too.
-    """
-    current = documents(incidents, on)
-    fresh = current.join(docs.select("incident_id", "text_hash"), ["incident_id", "text_hash"], "left_anti")
-    fresh_text = incidents.join(fresh.select("incident_id"), "incident_id", "left_semi")
-    kept_ids = current.join(fresh.select("incident_id"), "incident_id", "left_anti").select("incident_id")
-    kept_post = post.join(kept_ids, "incident_id", "left_semi")
-    new_post = postings(documents(fresh_text, on), on)
-    cols = ["term", "incident_id", "tf", "doc_length"]
-    return kept_post.select(*cols).unionByName(new_post.select(*cols)), current

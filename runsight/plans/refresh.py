@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsight.operators import incidents as inc
-from runsight.operators import marts, search
-from runsight.operators import samples
+from runsight.operators import marts, samples
 from runsight.operators.quality import check_not_null, check_unique
 from runsight.plans import loads
+from runsight.plans.search_index import SegmentedIndex
 from runsight.plans.store import MonitorStore, materialize_table, materialize_view
 
 INCIDENTS = "incidents"
 RUN_METRICS = "run_metrics"
 MODEL_HEALTH = "model_health"
-POSTINGS = "postings"
-DOCUMENTS = "documents"
 
 
 def enrich_pass(store: MonitorStore, as_of, **kw) -> DataFrame:
@@ -55,22 +53,10 @@ def rebuild_marts(store: MonitorStore, as_of, incidents: DataFrame | None = None
     return store.overwrite(MODEL_HEALTH, marts.model_health(runs, as_of))
 
 
-def build_index(store: MonitorStore, incidents: DataFrame | None = None) -> DataFrame:
-    """Build the search index over the stored incidents from scratch."""
-    post, docs = search.build_search_index(store.read(INCIDENTS) if incidents is None else incidents)
-    store.overwrite(DOCUMENTS, docs)
-    return store.overwrite(POSTINGS, post)
-
-
-def refresh_index(store: MonitorStore, incidents: DataFrame | None = None) -> DataFrame:
-    """Bring the index up to date with the stored incidents, re-tokenising only what changed."""
+def refresh_index(store: MonitorStore, incidents: DataFrame | None = None, statements: DataFrame | None = None) -> DataFrame:
+    """Bring the search index up to date with the stored incidents, tokenising only what changed; returns the postings."""
     incidents = store.read(INCIDENTS) if incidents is None else incidents
-    post, docs = store.read(POSTINGS), store.read(DOCUMENTS)
-    if post is None or docs is None:
-        return build_index(store, incidents)
-    new_post, new_docs = search.refresh_index(post, docs, incidents)
-    store.overwrite(DOCUMENTS, new_docs)
-    return store.overwrite(POSTINGS, new_post)
+    return SegmentedIndex(store).refresh(incidents, statements)
 
 
 def refresh_cycle(store: MonitorStore, history: DataFrame, as_of, lookback=dt.timedelta(hours=loads.LOOKBACK_HOURS)) -> DataFrame:

@@ -102,8 +102,11 @@ class MonitorStore:
 
     # Day-partitioned tables -------------------------------------------------
 
+    def parts(self, table: str) -> set[str]:
+        """The partition values that a table's folder holds, as text."""
+        return self._parts(self.path(table))
+
     def _parts(self, folder: str) -> set[str]:
-        """The partition values that a folder holds, as text."""
         return {unquote(c.split("=", 1)[1]) for c in self._children(folder) if "=" in c}
 
     def _staged(self, table: str, df: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ class MonitorStore:
         Only the partitions that their filters name are opened, for their keys.
         """
         stored = self.read(table)
-        parts = self._parts(self.path(table)) if among is None else set(among)
+        parts = self.parts(table) if among is None else set(among)
         if stored is None or not parts:
             return set()
         stored = stored.select(part_name(partition).alias("part"), F.col(key).alias("key"))
@@ -179,7 +182,7 @@ class MonitorStore:
         batch = self._staged(table, batch.select(*cols))
         # Partitions such as days are bounded by the table's retention, so their names fit the driver.
         touched = {r[0] for r in batch.select(part_name(partition)).distinct().collect()}
-        touched |= self.parts_holding(table, batch, key, partition, self._parts(self.path(table)) - touched)
+        touched |= self.parts_holding(table, batch, key, partition, self.parts(table) - touched)
         if not touched:
             return stored
         affected = stored.filter(part_name(partition).isin(*touched))

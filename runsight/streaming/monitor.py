@@ -230,7 +230,7 @@ def stream_monitor(store: MonitorStore, stream: DataFrame, checkpoint: str, as_o
         keys = upsert_staged(store, batch, epoch)
         upsert_incidents(store, keys, final_summaries=True)
         upsert_marts(store, keys, as_of, epoch)
-        refresh.refresh_index(store, incidents_or_empty(store))
+        refresh.refresh_index(store, incidents_or_empty(store), keys)
 
     _run(stream, handle, checkpoint)
     return store.read(refresh.MODEL_HEALTH)

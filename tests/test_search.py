@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import re
 from collections import Counter
 
 from runsight.operators import search
+from runsight.plans.search_index import FANOUT, SegmentedIndex
+from runsight.plans.store import MonitorStore
 
 # Summaries and requests below are made up for the test.
 DOCS = [
@@ -96,16 +99,36 @@ def test_results_json_holds_requested_columns(spark):
     assert 5 not in out
 
 
-def test_refresh_equals_rebuild(spark):
-    inc = incidents(spark)
-    post, docs = search.build_search_index(inc.filter("incident_id != 'd'"))
-    from pyspark.sql import functions as F
+def test_refreshed_index_equals_a_new_one(spark):
+    store = MonitorStore.create(spark, "t-index")
+    index, rng = SegmentedIndex(store), random.Random(6)
+    schema = incidents(spark).schema
+    rows = {}
+    assert index.refresh(spark.createDataFrame([], schema)).count() == 0
+    for step in range(6):
+        before = dict(rows)
+        for k in rng.sample(range(12), 4):
+            # Made-up summaries; some incidents lose theirs, some are gone, and one only changes its fix.
+            summary = rng.choice([f"Model m{k} waits, step {step}", "one text for all", None])
+            rows[str(k)] = {c: None for c in search.RETURNABLE_COLUMNS} | {"incident_id": str(k), "query_id": f"q{k}", "incident_summary": summary}
+        if step == 3:
+            rows.pop(rng.choice(sorted(rows)))
+            kept = next(iter(rows))
+            rows[kept] = rows[kept] | {"fix_suggestion": "another fix"}
+        changed = [(f"q{k}",) for k in before.keys() | rows.keys() if before.get(k) != rows.get(k)]
+        current = spark.createDataFrame(list(rows.values()), schema)
+        found = index.refresh(current, spark.createDataFrame(changed, "query_id string") if step % 2 else None)
+        post, docs = search.build_search_index(current)
+        assert sorted(found.collect()) == sorted(post.collect())
+        assert sorted(map(str, index.documents().select(*docs.columns).collect())) == sorted(map(str, docs.collect()))
+        segments = index.segments()
+        assert sorted(index.refresh(current).collect()) == sorted(post.collect()) and index.segments() == segments
+    assert max(segments.values()) > 0 and len(segments) <= 2 * (FANOUT - 1)
 
-    changed = inc.withColumn(
-        "incident_summary", F.when(F.col("incident_id") == "a", F.lit("Model: m1. rewritten text")).otherwise(F.col("incident_summary"))
-    )
-    new_post, new_docs = search.refresh_index(post, docs, changed)
-    rebuilt_post, rebuilt_docs = search.build_search_index(changed)
-    assert sorted(new_post.collect()) == sorted(rebuilt_post.collect())
-    again_post, _ = search.refresh_index(new_post, new_docs, changed)
-    assert sorted(again_post.collect()) == sorted(rebuilt_post.collect())
+
+def test_refresh_tokenises_only_changed_incidents(spark):
+    store = MonitorStore.create(spark, "t-index")
+    index, rows = SegmentedIndex(store), incidents(spark)
+    index.refresh(rows.filter("incident_id != 'd'"))
+    index.refresh(rows)
+    assert [spark.read.parquet(f"{store.path('index_documents')}/segment={s}").count() for s in sorted(index.segments())] == [3, 1]
