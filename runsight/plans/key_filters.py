@@ -16,10 +16,11 @@ BITS_PER_KEY = 32
 POSITIONS = 10
 
 
-def _position(key: Column, k: int) -> Column:
-    """The k-th bit of a key, from two halves of its hash (double hashing)."""
+def _bits(key: Column) -> Column:
+    """The bits of a key within its block, from two halves of its hash (double hashing)."""
     digest = F.xxhash64(key)
-    return F.pmod(F.pmod(digest, F.lit(BLOCK_BITS)) + k * (2 * F.pmod(F.shiftright(digest, 15), F.lit(BLOCK_BITS // 2)) + 1), F.lit(BLOCK_BITS))
+    first, step = F.pmod(digest, F.lit(BLOCK_BITS)), 2 * F.pmod(F.shiftright(digest, 15), F.lit(BLOCK_BITS // 2)) + 1
+    return F.transform(F.sequence(F.lit(0), F.lit(POSITIONS - 1)), lambda k: F.pmod(first + k * step, F.lit(BLOCK_BITS)))
 
 
 def _block(key: Column, blocks: Column) -> Column:
@@ -31,7 +32,7 @@ def key_filters(keys: DataFrame) -> DataFrame:
     # One row per partition, such as a day.
     sizes = keys.groupBy("part").agg(F.ceil(F.count("*") * BITS_PER_KEY / BLOCK_BITS).alias("blocks"))
     dealt = keys.join(F.broadcast(sizes), "part").withColumn("block", _block(F.col("key"), F.col("blocks")))
-    bits = dealt.select("part", "blocks", "block", F.explode(F.array(*[_position(F.col("key"), k) for k in range(POSITIONS)])).alias("bit"))
+    bits = dealt.select("part", "blocks", "block", F.explode(_bits(F.col("key"))).alias("bit"))
     return bits.groupBy("part", "blocks", "block").agg(F.bitmap_construct_agg("bit").alias("bits"))
 
 
@@ -39,10 +40,12 @@ def parts_that_may_hold(filters: DataFrame, keys: DataFrame) -> DataFrame:
     """The distinct ``part`` values whose filter knows one of ``keys`` (``key``)."""
     sizes = filters.select("blocks").distinct()
     # Partitions of one size share the block that a key belongs to.
-    wanted = keys.select("key").crossJoin(F.broadcast(sizes)).withColumn("block", _block(F.col("key"), F.col("blocks")))
-    held = F.lit(True)
-    for k in range(POSITIONS):
-        bit = _position(F.col("key"), k)
-        byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
-        held &= F.call_function("shiftright", byte, (bit % 8).cast("int")) % 2 == 1
+    wanted = keys.select("key", _bits(F.col("key")).alias("wanted")).crossJoin(F.broadcast(sizes))
+    wanted = wanted.select("blocks", _block(F.col("key"), F.col("blocks")).alias("block"), "wanted")
+    held = F.forall("wanted", lambda bit: _is_set(F.col("bits"), bit))
     return wanted.join(filters, ["blocks", "block"]).filter(held).select("part").distinct()
+
+
+def _is_set(bits: Column, bit: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.call_function("shiftright", byte, (bit % 8).cast("int")) % 2 == 1
