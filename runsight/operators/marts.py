@@ -1,8 +1,8 @@
 """The run-metrics fact table and the model-health mart.
 
-``model_health`` computes all sixteen aggregates in one ``groupBy().agg()``, so
-the runs are shuffled once on the three grain columns, after map-side partial
-aggregation.
+``model_health`` reads the runs once: it counts them per group and duration,
+where a group with very many runs is spread over many tasks, and derives every
+measure, the exact 95th percentile included, from these counts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsight.functions.numbers import ratio_half_up
-from runsight.functions.quantiles import exact_percentile
+from runsight.functions.quantiles import merge_counts
 from runsight.operators.staging import ts
 
 RUN_METRIC_COLUMNS = [
@@ -64,9 +64,6 @@ def _days_before(as_of, days: int) -> Column:
     return ts(dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=days))
 
 
-P95_METHODS = ("bounded", "percentile", "approx")
-
-
 def run_counts() -> list[Column]:
     """Runs, failures and successes; the rate is derived after aggregation."""
     return [
@@ -87,12 +84,11 @@ def duration_stats() -> list[Column]:
 
 
 def duration_p95(method: str = "percentile") -> list[Column]:
-    """The 95th percentile of elapsed seconds as an aggregate (``bounded`` is joined later)."""
+    """The 95th percentile of elapsed seconds as an aggregate."""
     secs = F.col("total_elapsed_seconds")
     p95_col = {
         "percentile": F.percentile(secs, F.lit(0.95)),
         "approx": F.percentile_approx(secs.cast("double"), F.lit(0.95), F.lit(10000)),
-        "bounded": F.lit(None),
     }[method]
     return [p95_col.cast("double").alias("p95_elapsed_seconds")]
 
@@ -128,9 +124,8 @@ def health_aggregates(as_of, p95: str = "percentile") -> list[Column]:
     """The aggregate columns of the health mart, for any grouping.
 
     ``as_of`` is a clock value, or a column when each group has its own clock.
-    ``p95`` is ``percentile`` (exact, in the aggregate), ``approx`` (bounded
-    memory, about 1/10,000 rank error) or ``bounded`` (left out here; computed
-    exactly by ``runsight.functions.quantiles`` and joined by ``model_health``).
+    ``p95`` is ``percentile`` (exact) or ``approx`` (bounded memory, about
+    1/10,000 rank error).
     """
     return (
         run_counts() + duration_stats() + duration_p95(p95) + resource_stats() + activity_span()
@@ -138,6 +133,51 @@ def health_aggregates(as_of, p95: str = "percentile") -> list[Column]:
     )
 
 
+def duration_counts(runs: DataFrame, keys: list[str], as_of) -> DataFrame:
+    """Runs per group and duration, with what the health measures need of them. Counts of several periods can be added up."""
+    start = F.col("start_time")
+    return runs.groupBy(*keys, "total_elapsed_seconds").agg(
+        *run_counts(),
+        F.sum("gb_scanned").alias("gb"),
+        F.count("gb_scanned").alias("gb_runs"),
+        *resource_stats()[2:],
+        *activity_span(),
+        F.count_if(start >= _days_before(as_of, 7)).alias("runs_7d"),
+        F.count_if(start >= _days_before(as_of, 30)).alias("runs_30d"),
+    )
+
+
+def health_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The aggregates of the health mart from ``duration_counts``."""
+    secs = F.col("total_elapsed_seconds")
+    periods = {"elapsed": "total_runs", "last_7d": "runs_7d", "last_30d": "runs_30d"}
+    for period, number in periods.items():
+        timed = F.when(secs.isNotNull(), F.col(number)).otherwise(0)
+        counts = counts.withColumns({f"{period}_runs": timed, f"{period}_seconds": (secs * timed).cast("decimal(28,3)")})
+    counts = counts.withColumns({"max_elapsed_seconds": secs, "min_elapsed_seconds": secs})
+    sums = [
+        "total_runs", "total_failures", "total_successes", "gb", "gb_runs", "spill_run_count", "queue_wait_count",
+        *[f"{period}_{part}" for period in periods for part in ("runs", "seconds")],
+    ]
+    measures = {c: F.sum for c in sums} | {c: F.max for c in ("max_elapsed_seconds", "last_run_at")}
+    measures |= {c: F.min for c in ("min_elapsed_seconds", "first_run_at")}
+    merged = merge_counts(counts, keys, "total_elapsed_seconds", "total_runs", 0.95, "p95_elapsed_seconds", measures)
+
+    def average(period: str) -> Column:
+        mean = F.try_divide(F.col(f"{period}_seconds").cast("decimal(28,3)"), F.col(f"{period}_runs").cast("decimal(20,0)"))
+        return mean.cast("decimal(22,7)").cast("double")
+
+    return merged.withColumns({
+        "avg_elapsed_seconds": average("elapsed"),
+        "avg_elapsed_last_7d": average("last_7d"),
+        "avg_elapsed_last_30d": average("last_30d"),
+        "max_elapsed_seconds": F.col("max_elapsed_seconds").cast("double"),
+        "min_elapsed_seconds": F.col("min_elapsed_seconds").cast("double"),
+        "avg_gb_scanned": F.try_divide(F.col("gb").cast("double"), F.col("gb_runs")),
+        "total_gb_scanned": F.col("gb").cast("double"),
+    })
+
+
 def flag_regressions(health: DataFrame, ratio: float = SLOWING_RATIO) -> DataFrame:
     """``is_slowing_down``: the 7-day average exceeds ``ratio`` x the 30-day one; never NULL."""
     slowing = F.col("avg_elapsed_last_7d") > F.col("avg_elapsed_last_30d") * F.lit(ratio)
@@ -172,9 +212,9 @@ def model_health(runs: DataFrame, as_of, p95: str = "bounded", by: list[str] | N
     columns); NULL keys form their own group. With ``by``, ``as_of`` may name a
     column that is constant within each ``by`` group.
 
-    The default ``p95="bounded"`` computes the exact p95 without holding a
-    group's values in one buffer, so a model with a large share of all runs
-    does not overload one task; ``percentile`` uses Spark's aggregate instead.
+    The default ``p95="bounded"`` derives the exact p95 from counts without
+    holding a group's values in one buffer, so a model with a large share of all
+    runs does not overload one task; ``percentile`` uses Spark's aggregate instead.
     """
     if p95 not in P95_METHODS:
         raise ValueError(f"p95 must be one of {P95_METHODS}")
@@ -182,12 +222,8 @@ def model_health(runs: DataFrame, as_of, p95: str = "bounded", by: list[str] | N
     keys = [*by, *HEALTH_GRAIN]
     clock = F.col(as_of) if isinstance(as_of, str) and as_of in runs.columns else as_of
     models = runs.filter(F.col("dbt_resource_type") == "model")
-    agg = models.groupBy(*keys).agg(*health_aggregates(clock, p95))
     if p95 == "bounded":
-        exact = exact_percentile(models, keys, "total_elapsed_seconds", 0.95, "_p95").select(
-            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_p95"
-        )
-        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-        kept = [c for c in agg.columns if c != "p95_elapsed_seconds"]
-        agg = agg.join(exact, cond, "left").select(*kept, F.col("_p95").alias("p95_elapsed_seconds"))
+        agg = health_from_counts(duration_counts(models, keys, clock), keys)
+    else:
+        agg = models.groupBy(*keys).agg(*health_aggregates(clock, p95))
     return with_health_columns(agg).select(*by, *HEALTH_COLUMNS)

@@ -143,22 +143,22 @@ class MonitorStore:
     def parts_holding(self, table: str, keys: DataFrame, key: str, partition: str, among: Iterable[str] | None = None) -> set[str]:
         """The partitions (of ``among``, or all) with stored rows that share a ``key`` with ``keys``.
 
-        Only the partitions that their filters name are opened, for their keys.
+        Only the partitions that their filters name, or that have none, are opened for their keys.
         """
         stored = self.read(table)
         parts = self.parts(table) if among is None else set(among)
         if stored is None or not parts:
             return set()
-        stored = stored.select(part_name(partition).alias("part"), F.col(key).alias("key"))
-        if missing := parts - self._parts(f"{self.root}/_keys/{table}"):
-            self._write_filters(table, stored.filter(F.col("part").isin(*missing)), "overwrite")
-        filters = self.spark.read.schema(FILTER_SCHEMA).parquet(f"{self.root}/_keys/{table}").filter(F.col("part").isin(*parts))
         wanted = keys.select(F.col(key).alias("key")).distinct()
-        likely = [r["part"] for r in parts_that_may_hold(filters, wanted).collect()]
+        filtered = parts & self._parts(f"{self.root}/_keys/{table}")
+        likely = parts - filtered
+        if filtered:
+            filters = self.spark.read.schema(FILTER_SCHEMA).parquet(f"{self.root}/_keys/{table}").filter(F.col("part").isin(*filtered))
+            likely |= {r["part"] for r in parts_that_may_hold(filters, wanted).collect()}
         if not likely:
             return set()
-        found = stored.filter(F.col("part").isin(*likely)).join(wanted, "key", "left_semi").select("part").distinct()
-        return {r["part"] for r in found.collect()}
+        stored = stored.select(part_name(partition).alias("part"), F.col(key).alias("key")).filter(F.col("part").isin(*likely))
+        return {r["part"] for r in stored.join(wanted, "key", "left_semi").select("part").distinct().collect()}
 
     def upsert(
         self,
@@ -198,7 +198,10 @@ class MonitorStore:
         )
         kept = self._staged(table, merged).withColumn(LIVE, F.lit(True))
         # The filters come first and know old and new keys, so they are right whether or not the next write ends.
-        self._write_filters(table, affected.unionByName(batch).select(part_name(partition).alias("part"), F.col(key).alias("key")), "overwrite")
+        # Partitions that have none yet get theirs as well.
+        outdated = touched | self.parts(table) - self._parts(f"{self.root}/_keys/{table}")
+        known = stored.filter(part_name(partition).isin(*outdated)).unionByName(batch)
+        self._write_filters(table, known.select(part_name(partition).alias("part"), F.col(key).alias("key")), "overwrite")
         # A day that has lost its last row is overwritten too, by a row that readers leave out.
         names = self.spark.createDataFrame([(None if t == NO_VALUE else t,) for t in sorted(touched)], "part string")
         days = names.select(F.col("part").cast(stored.schema[partition].dataType).alias(partition))
