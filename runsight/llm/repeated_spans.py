@@ -1,16 +1,15 @@
 """Remove every byte that a long string seen earlier in the corpus covers.
 
-Suffixes are sorted by bucket-pointer refinement, kept to what the question
-needs: which strings of ``LENGTH`` bytes occur before.
-
-1. The initial buckets are q-grams. Of the q-grams in each string only the one
-   with the smallest hash counts, and neighbouring strings that share it form a
-   run, so one bucket entry stands for about thirty strings.
-2. Sorted by bucket, entries are refined by the text that their whole run
-   spans. In a bucket of equal runs all but the first are repeats.
+Which strings of ``LENGTH`` bytes occur before is found by sorting them into
+buckets that get finer step by step:
+
+1. Of the q-grams in each string only the one with the smallest hash counts, and
+   neighbouring strings that share it form a run, so one bucket entry stands for
+   about thirty strings.
+2. Sorted by bucket, entries are compared by a hash of the text that their whole
+   run spans. In a bucket of equal runs all but the first are repeats.
 3. Runs that share a bucket but not their whole text overlap in part. Their
-   strings are refined one by one, on identifiers built from those at later
-   offsets: two of 25 bytes make one of 50, two of 50 make one of 100.
+   strings are grouped one by one, by a hash of all their bytes.
 
 Text outside repeated buckets, which is most of it, never gets to step 3. Every
 step streams over sorted rows, so a string with very many copies fills no memory.
