@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from runsight.plans import loads, refresh
+from runsight.plans.search_index import SegmentedIndex
 from runsight.plans.store import MonitorStore
 from tests.helpers import history, record
 
@@ -121,3 +122,24 @@ def test_hourly_task_adds_new_problems_in_short_form(spark):
         assert after["twice"].fix_suggestion == (
             "You are a senior data engineer. Provide a 2-3 sentence fix for this dbt incident: " + after["twice"].incident_summary
         ).strip()
+
+
+def test_refresh_cycle_updates_every_table_and_can_be_repeated(spark):
+    store, late = first_load(spark, "t-cycle")
+    refresh.enrich_pass(store, SPLIT)
+    as_of = "2026-11-21 00:00:00"
+
+    def tables():
+        health = refresh.refresh_cycle(store, late, as_of)
+        parts = (loads.read_staged(store), store.read(refresh.INCIDENTS), health, SegmentedIndex(store).postings())
+        return [sorted(map(str, part.collect())) for part in parts]
+
+    first = tables()
+    staged, incidents = by_id(loads.read_staged(store)), by_id(store.read(refresh.INCIDENTS))
+    # The failed and the slow statement of the second load are incidents now, with summaries in their final form.
+    assert set(incidents) == {k for k, r in staged.items() if r.is_failure or r.slow_run_flag or r.has_spill} >= {"new1", "new2"}
+    assert all(r.incident_summary.startswith("Model: ") for r in incidents.values())
+    [health] = store.read(refresh.MODEL_HEALTH).collect()
+    assert (health.total_runs, health.total_failures, health.max_elapsed_seconds) == (len(staged), 1, 16200.0)
+    assert {r.incident_id for r in SegmentedIndex(store).documents().collect()} == {r.incident_id for r in incidents.values()}
+    assert tables() == first

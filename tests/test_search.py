@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from runsight.operators import search
 from runsight.plans.search_index import FANOUT, SegmentedIndex
 from runsight.plans.store import MonitorStore
@@ -132,3 +136,16 @@ def test_refresh_tokenises_only_changed_incidents(spark):
     index.refresh(rows.filter("incident_id != 'd'"))
     index.refresh(rows)
     assert [spark.read.parquet(f"{store.path('index_documents')}/segment={s}").count() for s in sorted(index.segments())] == [3, 1]
+
+
+def test_one_search_with_filters(spark):
+    post, docs = search.build_search_index(incidents(spark))
+    day = dt.datetime(2026, 11, 24)
+    docs = docs.withColumn("start_time", F.when(F.col("incident_id") == "a", F.lit(day)).otherwise(F.lit(day - dt.timedelta(seconds=1))))
+    docs = docs.withColumn("start_time", F.col("start_time").cast("timestamp_ntz"))
+    found = lambda where, limit=5: [r.incident_id for r in search.search_one(post, docs, "Model", where, limit).orderBy("rank").collect()]
+    assert set(found({})) == {"a", "b", "c", "d"} and len(found({}, 2)) == 2
+    assert set(found({"dbt_model_name": "m1"})) == {"a", "d"}
+    assert found({"dbt_model_name": "m1", "since": "2026-11-24 00:00:00"}) == ["a"]
+    with pytest.raises(ValueError):
+        found({"incident_summary": "x"})
