@@ -406,20 +406,23 @@ def build_query_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 # Incident search ------------------------------------------------------------------
 
 
-def _index(spark: SparkSession, data_dir: str):
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write postings and documents; return the postings."""
     from runsight.operators import search as srch
     from runsight.plans.store import MonitorStore
 
     store = MonitorStore.create(spark, "search")
     # Incidents are written once and indexed from the stored rows.
-    stored = store.overwrite("incidents", incidents_final(spark, data_dir))
-    post, docs = srch.build_search_index(stored)
-    return store.overwrite("postings", post), store.overwrite("documents", docs)
+    post, docs = srch.build_search_index(store.overwrite("incidents", incidents_final(spark, data_dir)))
+    store.overwrite("documents", docs)
+    return store.overwrite("postings", post)
 
 
-def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write postings and documents; return the postings."""
-    return _index(spark, data_dir)[0]
+def _block_index(spark: SparkSession, data_dir: str):
+    from runsight.operators.search_blocks import build_block_index
+    from runsight.plans.workspace import written
+
+    return build_block_index(written(incidents_final(spark, data_dir), "search-incidents"))
 
 
 def _requests(spark: SparkSession, data_dir: str):
@@ -432,31 +435,29 @@ def _requests(spark: SparkSession, data_dir: str):
 def search_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request; invalid ones go to a quarantine table with their reason."""
     from runsight.operators import search as srch
+    from runsight.operators.search_blocks import search
     from runsight.plans.store import MonitorStore
 
-    post, docs = _index(spark, data_dir)
     parsed = _requests(spark, data_dir)
     MonitorStore.create(spark, "quarantine").overwrite("search_rejects", srch.rejected_requests(parsed))
-    return srch.search(post, docs, parsed)
+    return search(_block_index(spark, data_dir), parsed)
 
 
 def search_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.operators import search as srch
+    from runsight.operators.search_blocks import search
 
-    post, docs = _index(spark, data_dir)
-    parsed = _requests(spark, data_dir)
-    return srch.search_results_json(srch.search(post, docs, parsed), docs, parsed)
+    index, parsed = _block_index(spark, data_dir), _requests(spark, data_dir)
+    return srch.search_results_json(search(index, parsed), index.documents, parsed)
 
 
 def search_with_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spill-related incidents on small warehouses during the last week."""
-    from runsight.operators import search as srch
+    from runsight.operators.search_blocks import search_one
 
-    post, docs = _index(spark, data_dir)
     since = (as_of(spark) - dt.timedelta(days=7)).isoformat(sep=" ")
-    return srch.search_one(
-        post, docs, "warehouse too small spill", {"warehouse_size": "Small", "since": since}, limit=5
-    )
+    where = {"warehouse_size": "Small", "since": since}
+    return search_one(_block_index(spark, data_dir), "warehouse too small spill", where, limit=5)
 
 
 # Incremental loads, refresh and backfill ---------------------------------------------
@@ -679,15 +680,12 @@ def generate_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_incident_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every search request by meaning: words, word pieces and paraphrases."""
+    """Answer every search request by meaning: words, word pieces and words learned to be related."""
     from runsight.operators import semantic
-    from runsight.plans.store import MonitorStore
+    from runsight.plans.workspace import written
 
-    store = MonitorStore.create(spark, "semantic")
-    stored = store.overwrite("incidents", incidents_final(spark, data_dir))
-    post, docs = semantic.build_semantic_index(stored)
-    post, docs = store.overwrite("postings", post), store.overwrite("documents", docs)
-    return semantic.semantic_search(post, docs, _requests(spark, data_dir))
+    index, vectors = semantic.build_semantic_index(written(incidents_final(spark, data_dir), "search-incidents"))
+    return semantic.semantic_search(index, vectors, _requests(spark, data_dir))
 
 
 def incident_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Lexical incident search with BM25 over incident summaries.
+"""The lexical search index over incident summaries, search requests and JSON results.
 
 The index is two tables: postings ``(term, incident_id, tf, doc_length)`` and
-documents (the 13 returnable incident columns plus a hash of them). A batch
-of search requests is answered with joins: request terms meet the postings of
-their terms, scores are summed per (request, document), filters are applied by
-joining the documents, and the top hits per request come from a window with a
-row limit, which Spark pre-limits on the map side.
+documents (the 13 returnable incident columns plus a hash of them).
+``runsight.operators.search_blocks`` keeps the same postings in blocks and
+answers requests from them.
 
 Scoring is Okapi BM25 with k1 = 1.2 and b = 0.75 and
 ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``; N, df and the average document
@@ -14,7 +12,7 @@ length are over all indexed documents, before any filter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsight.functions.tags import parse_tag
@@ -22,7 +20,6 @@ from runsight.functions.tags import parse_tag
 K1 = 1.2
 B = 0.75
 DEFAULT_LIMIT = 5
-SALT_BUCKETS = 16
 
 # Tokens: maximal runs of Unicode letters and digits, after lower-casing.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -70,16 +67,6 @@ def build_search_index(incidents: DataFrame, on: str = "incident_summary", analy
     return postings(docs, on, analyzer), docs
 
 
-def term_stats(post: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per term: document frequency and BM25 idf; carries N and the average length."""
-    corpus = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("doc_length").alias("avgdl"))
-    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    # ``corpus`` is a single row.
-    out = df.crossJoin(F.broadcast(corpus))
-    idf = F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
-    return out.withColumn("idf", idf)
-
-
 def _valid_limit(limit_v: Column) -> tuple[Column, Column]:
     kind = F.schema_of_variant(limit_v)
     integral = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
@@ -132,99 +119,6 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason") != "ok").select("request_id", "reason")
 
 
-def _filter_match(docs_prefix: str = "") -> Column:
-    cond = F.lit(True)
-    for a in FILTER_ATTRIBUTES:
-        f = F.col(f"f_{a}")
-        cond &= f.isNull() | (F.col(a) == f)
-    return cond & (F.col("f_since").isNull() | (F.col("start_time") >= F.col("f_since")))
-
-
-def search(post: DataFrame, docs: DataFrame, parsed: DataFrame, analyzer=tokens) -> DataFrame:
-    """Ranked hits ``(request_id, rank, incident_id, score)`` for every valid request.
-
-    Requests with the same query text and filter share one scoring; each
-    request then keeps its own number of hits.
-    """
-    valid = parsed.filter(F.col("reason") == "ok")
-    spec_cols = ["query"] + [f"f_{a}" for a in FILTER_ATTRIBUTES] + ["f_since"]
-    specs = (
-        valid.groupBy(*spec_cols)
-        .agg(F.max("req_limit").alias("spec_limit"))
-        .withColumn("spec_id", F.sha2(F.to_json(F.struct(*spec_cols)), 256))
-    )
-    query_terms = specs.select(
-        "spec_id", F.explode(F.array_distinct(analyzer(F.col("query")))).alias("term")
-    )
-    stats = term_stats(post, docs)
-    # Words every summary contains have postings for every document. Salting the join
-    # spreads each term's postings over SALT_BUCKETS partitions; the request side, a
-    # few terms per distinct query, is repeated once per bucket.
-    salted_post = post.withColumn("_salt", F.pmod(F.xxhash64("incident_id"), F.lit(SALT_BUCKETS)))
-    salted_terms = query_terms.join(stats.select("term", "idf", "avgdl"), "term").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALT_BUCKETS - 1).cast("bigint")))
-    )
-    scored = (
-        salted_terms.join(salted_post, ["term", "_salt"])
-        .withColumn(
-            "part",
-            F.col("idf")
-            * F.col("tf")
-            * F.lit(K1 + 1)
-            / (F.col("tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("doc_length") / F.col("avgdl"))),
-        )
-        .groupBy("spec_id", "incident_id")
-        .agg(F.sum("part").alias("score"))
-        .filter(F.col("score") > 0)
-    )
-    filtered = (
-        scored.join(specs, "spec_id")
-        .join(docs.select("incident_id", "start_time", *FILTER_ATTRIBUTES), "incident_id")
-        .filter(_filter_match())
-    )
-    w = Window.partitionBy("spec_id").orderBy(F.col("score").desc(), F.col("incident_id").asc())
-    # A constant bound lets Spark keep only the top rows per spec in each map task
-    # (a partial window group limit before the shuffle), so a query that matches
-    # every document never sends all of its matches to one task.
-    bound = valid.agg(F.max("req_limit")).first()[0] or 0
-    top = (
-        filtered.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= F.lit(int(bound)))
-        .filter(F.col("rank") <= F.col("spec_limit"))
-    )
-    per_request = valid.withColumn(
-        "spec_id", F.sha2(F.to_json(F.struct(*spec_cols)), 256)
-    ).select("request_id", "spec_id", "req_limit")
-    return (
-        per_request.join(top.select("spec_id", "rank", "incident_id", "score"), "spec_id")
-        .filter(F.col("rank") <= F.col("req_limit"))
-        .select("request_id", F.col("rank").cast("int").alias("rank"), "incident_id", "score")
-    )
-
-
-def search_one(post: DataFrame, docs: DataFrame, query: str, where: dict | None = None, limit: int = DEFAULT_LIMIT,
-               request_id: int = 0) -> DataFrame:
-    """Ranked hits for one query text with optional equality filters and ``since``."""
-    spark = post.sparkSession
-    where = dict(where or {})
-    since = where.pop("since", None)
-    unknown = set(where) - set(FILTER_ATTRIBUTES)
-    if unknown:
-        raise ValueError(f"cannot filter on {sorted(unknown)}")
-    row = {"request_id": request_id, "reason": "ok", "query": query, "req_limit": limit, "req_columns": None}
-    row.update({f"f_{a}": where.get(a) for a in FILTER_ATTRIBUTES})
-    schema = (
-        "request_id bigint, reason string, query string, req_limit bigint, req_columns array<string>, "
-        + ", ".join(f"f_{a} string" for a in FILTER_ATTRIBUTES)
-        + ", f_since_text string"
-    )
-    row["f_since_text"] = since
-    parsed = spark.createDataFrame([row], schema).withColumn(
-        "f_since", F.to_timestamp_ntz(F.col("f_since_text"))
-    ).drop("f_since_text")
-    return search(post, docs, parsed)
-
-
 def _json_value(c: Column) -> Column:
     """The JSON text of one value: ``{"v":<value>}`` with the wrapper cut off."""
     wrapped = F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"})

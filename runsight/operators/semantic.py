@@ -1,15 +1,14 @@
-"""Incident search that tolerates paraphrase: whole words, word pieces and known synonyms.
+"""Incident search by meaning: whole words, word pieces and words learned to be related.
 
-A hybrid of three lexical signals scored together with BM25 on one index:
+Three signals are scored together with BM25 on one index:
 
 * whole-word terms, as in plain incident search;
 * character trigrams of every word (``~spi``, ``pil``, ...), so "spill" meets
   "spilled", "timed out" meets "timeout" and a typo still scores;
-* query expansion from a small lexicon of operational paraphrases (``oom`` ->
-  out of memory, ``slow`` -> critical_slow, a few French and Japanese phrases),
-  so a question worded differently from the summaries reaches the same words.
+* words that keep the same company in the log's error messages and summaries as
+  the words asked for, each counting for as much as it is similar.
 
-It runs on the same join-based BM25 scoring as ``runsight.operators.search``.
+A short glossary adds abbreviations and foreign words that the log never uses.
 """
 
 from __future__ import annotations
@@ -17,32 +16,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsight.operators import search
-
-# Paraphrase -> words the summaries use. Keys are Java regular expressions matched on the lower-cased query.
-EXPANSIONS = [
-    (r"\boom\b|memory", "out of memory warehouse too small spilled"),
-    (r"slow|latency|long.running|takes? (too )?long", "slow critical_slow duration seconds"),
-    (r"queue|contention|concurren|busy|saturat", "queue warehouse overloaded concurrent"),
-    (r"spill|disk", "spilled storage warehouse too small"),
-    (r"permission|privilege|grant|access|authori[sz]", "permission denied privileges grant role"),
-    (r"drift|column|schema change|type", "schema drift column identifier"),
-    (r"missing|does not exist|not found|no such", "missing object does not exist"),
-    (r"timeout|timed out|time out|hang", "timeout timed out"),
-    (r"network|connect|socket|r[ée]seau|connexion", "network error connection"),
-    (r"duplicate|null|quality|constraint|doublon", "data quality duplicate null"),
-    (r"cost|expensive|credit|budget|quota|co[uû]t", "cost spike credits scanned"),
-    (r"存在しない|テーブル", "missing object does not exist table"),
-    (r"échec|fail", "failed error"),
+from runsight.operators import search, search_blocks
+from runsight.operators.word_vectors import learn_word_vectors, related_words
+from runsight.plans.workspace import written
+
+# Words that people ask with but the log never uses, and what the log says instead.
+# Keys are Java regular expressions matched on the lower-cased query.
+GLOSSARY = [
+    (r"\boom\b", "out of memory"),
+    (r"réseau|connexion", "network connection"),
+    (r"doublon", "duplicate"),
+    (r"coût", "cost"),
+    (r"échec", "failed error"),
+    (r"存在しない", "does not exist missing object"),
+    (r"テーブル", "table"),
 ]
 
 TRIGRAM_PREFIX = "~"
 
 
 def expand_query(query: Column) -> Column:
-    """The query followed by the words of every lexicon entry it mentions."""
+    """The query followed by the words of every glossary entry it mentions."""
     q = F.lower(query)
-    extra = [F.when(q.rlike(pattern), F.lit(words)) for pattern, words in EXPANSIONS]
+    extra = [F.when(q.rlike(pattern), F.lit(words)) for pattern, words in GLOSSARY]
     return F.concat_ws(" ", query, *extra)
 
 
@@ -62,12 +58,16 @@ def hybrid_terms(text: Column) -> Column:
     return F.concat(words, grams)
 
 
-def build_semantic_index(incidents: DataFrame, on: str = "incident_summary") -> tuple[DataFrame, DataFrame]:
-    """Postings of words and word trigrams, and the documents."""
-    return search.build_search_index(incidents, on, analyzer=hybrid_terms)
+def build_semantic_index(incidents: DataFrame, on: str = "incident_summary") -> tuple[search_blocks.BlockIndex, DataFrame]:
+    """The index of words and word trigrams, and the word vectors learned from the incidents' messages and ``on`` texts."""
+    texts = incidents.select(F.concat_ws(" ", "error_message", on).alias("text"))
+    vectors = written(learn_word_vectors(texts, "text"), "word-vectors")
+    return search_blocks.build_block_index(incidents, on, analyzer=hybrid_terms), vectors
 
 
-def semantic_search(post: DataFrame, docs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Ranked hits for parsed requests, after expanding each query with the lexicon."""
-    expanded = parsed.withColumn("query", expand_query(F.col("query")))
-    return search.search(post, docs, expanded, analyzer=hybrid_terms)
+def semantic_search(index: search_blocks.BlockIndex, vectors: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Ranked hits for parsed requests, each asked with its own, glossary and related words."""
+    asked = parsed.withColumn("query", expand_query(F.col("query")))
+    words = asked.filter("reason = 'ok'").select(F.explode(search.tokens(F.col("query"))).alias("word"))
+    related = written(related_words(vectors, words), "related-words")
+    return search_blocks.search(index, asked, hybrid_terms, related)

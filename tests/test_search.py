@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from runsight.operators import search
+from runsight.operators import search, search_blocks
 from runsight.plans.search_index import FANOUT, SegmentedIndex
 from runsight.plans.store import MonitorStore
 
@@ -49,8 +49,8 @@ def incidents(spark):
     return spark.createDataFrame(rows, schema)
 
 
-def brute_force(query, allowed, limit):
-    toks = {i: re.findall(r"[^\W_]+", s.lower()) for i, s in DOCS}
+def brute_force(query, allowed, limit, docs=DOCS):
+    toks = {i: re.findall(r"[^\W_]+", s.lower()) for i, s in docs}
     n = len(toks)
     avgdl = sum(len(t) for t in toks.values()) / n
     df = Counter(t for ts in toks.values() for t in set(ts))
@@ -69,9 +69,8 @@ def brute_force(query, allowed, limit):
 
 
 def test_search_matches_brute_force(spark):
-    post, docs = search.build_search_index(incidents(spark))
     parsed = search.parse_requests(spark.createDataFrame(REQUESTS, "request_id bigint, request string"))
-    hits = search.search(post, docs, parsed).collect()
+    hits = search_blocks.search(search_blocks.build_block_index(incidents(spark)), parsed).collect()
     got = {}
     for h in hits:
         got.setdefault(h.request_id, []).append((h.rank, h.incident_id, h.score))
@@ -93,9 +92,10 @@ def test_search_matches_brute_force(spark):
 
 
 def test_results_json_holds_requested_columns(spark):
-    post, docs = search.build_search_index(incidents(spark))
+    index = search_blocks.build_block_index(incidents(spark))
     parsed = search.parse_requests(spark.createDataFrame(REQUESTS, "request_id bigint, request string"))
-    out = {r.request_id: json.loads(r.results) for r in search.search_results_json(search.search(post, docs, parsed), docs, parsed).collect()}
+    hits = search_blocks.search(index, parsed)
+    out = {r.request_id: json.loads(r.results) for r in search.search_results_json(hits, index.documents, parsed).collect()}
     assert out[2] == {"results": [{"incident_id": "b", "dbt_model_name": "m2"}]}
     assert out[10] == {"results": []}
     assert set(out[1]["results"][0]) == set(search.RETURNABLE_COLUMNS)
@@ -139,13 +139,47 @@ def test_refresh_tokenises_only_changed_incidents(spark):
 
 
 def test_one_search_with_filters(spark):
-    post, docs = search.build_search_index(incidents(spark))
     day = dt.datetime(2026, 11, 24)
-    docs = docs.withColumn("start_time", F.when(F.col("incident_id") == "a", F.lit(day)).otherwise(F.lit(day - dt.timedelta(seconds=1))))
-    docs = docs.withColumn("start_time", F.col("start_time").cast("timestamp_ntz"))
-    found = lambda where, limit=5: [r.incident_id for r in search.search_one(post, docs, "Model", where, limit).orderBy("rank").collect()]
+    start = F.when(F.col("incident_id") == "a", F.lit(day)).otherwise(F.lit(day - dt.timedelta(seconds=1)))
+    index = search_blocks.build_block_index(incidents(spark).withColumn("start_time", start.cast("timestamp_ntz")), block_documents=2)
+    found = lambda where, limit=5: [r.incident_id for r in search_blocks.search_one(index, "Model", where, limit).orderBy("rank").collect()]
     assert set(found({})) == {"a", "b", "c", "d"} and len(found({}, 2)) == 2
     assert set(found({"dbt_model_name": "m1"})) == {"a", "d"}
     assert found({"dbt_model_name": "m1", "since": "2026-11-24 00:00:00"}) == ["a"]
     with pytest.raises(ValueError):
         found({"incident_summary": "x"})
+
+
+def test_skipping_blocks_loses_no_hits(spark):
+    # Made-up summaries: one word is in all of them, some are in few, and many are equal.
+    rng = random.Random(3)
+    words = ["timeout", "drift", "quota", "memory", "socket", "grant"]
+    texts = {f"i{k:04d}": " ".join(["Model", *rng.choices(words, [9, 5, 3, 2, 1, 1], k=rng.randint(1, 6))]) for k in range(3000)}
+    schema = incidents(spark).schema
+    none = {c: None for c in search.RETURNABLE_COLUMNS}
+    rows = [none | {"incident_id": i, "incident_summary": t, "dbt_model_name": f"m{i[-1]}"} for i, t in texts.items()]
+    index = search_blocks.build_block_index(spark.createDataFrame(rows, schema), block_documents=16)
+    asked = [("model", 2000, None), ("model", 3, None), ("socket grant memory", 10, None), ("model grant", 40, "m7"), ("quota", 5, "none")]
+    requests = [
+        (k, json.dumps({"query": q, "limit": n, "filter": {"dbt_model_name": m} if m else {}})) for k, (q, n, m) in enumerate(asked)
+    ]
+    parsed = search.parse_requests(spark.createDataFrame(requests, "request_id bigint, request string"))
+    got = {k: [] for k in range(len(asked))}
+    for r in search_blocks.search(index, parsed).orderBy("request_id", "rank").collect():
+        got[r.request_id].append((r.rank, r.incident_id, round(r.score, 9)))
+    for k, (query, limit, model) in enumerate(asked):
+        allowed = {i for i in texts if model in (None, f"m{i[-1]}")}
+        assert got[k] == [(r, i, round(s, 9)) for r, i, s in brute_force(query, allowed, limit, texts.items())]
+
+
+def test_a_common_word_does_not_open_every_block(spark):
+    # Made-up summaries of 40 kinds.
+    none = {c: None for c in search.RETURNABLE_COLUMNS}
+    rows = [none | {"incident_id": f"i{k:04d}", "incident_summary": f"Model kind{k % 40} failed"} for k in range(1600)]
+    index = search_blocks.build_block_index(spark.createDataFrame(rows, incidents(spark).schema), block_documents=16)
+    requests = spark.createDataFrame([(1, '{"query": "failed model kind7", "limit": 10}')], "request_id bigint, request string")
+    specs = search_blocks.request_specs(search.parse_requests(requests))
+    weights = search_blocks.term_weights(index, specs)
+    bounds = search_blocks.block_bounds(index, specs, weights)
+    assert bounds.count() >= 100
+    assert search_blocks.blocks_in_reach(index, specs, weights, bounds).count() <= 5
