@@ -746,3 +746,11 @@ def queue_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.operators import diagnostics
 
     return diagnostics.queue_blockers(staged_all(spark, data_dir))
+
+
+def fixes_that_worked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each failure, the most similar earlier one that was overcome, and what had changed by then."""
+    from runsight.operators import experience
+    from runsight.sources import scan_source
+
+    return experience.fixes_that_worked(staged_all(spark, data_dir), scan_source(spark, data_dir, "incident_labels"))
