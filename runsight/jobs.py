@@ -754,3 +754,10 @@ def fixes_that_worked(spark: SparkSession, data_dir: str) -> DataFrame:
     from runsight.sources import scan_source
 
     return experience.fixes_that_worked(staged_all(spark, data_dir), scan_source(spark, data_dir, "incident_labels"))
+
+
+def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of failed runs of a model until its next good run, over the whole log."""
+    from runsight.operators import investigations
+
+    return investigations.model_outages(staged_all(spark, data_dir))

@@ -290,3 +290,26 @@ def warehouse_right_sizing(staged: DataFrame) -> DataFrame:
             "queue_rate_pct": ratio_half_up(F.col("queued") * 100, F.col("statements"), 1).cast("double"),
         }
     )
+
+
+def model_outages(staged: DataFrame) -> DataFrame:
+    """How long each model's data was stale: every stretch of failed runs until the next good one.
+
+    A run is one invocation of a model in one database. It is bad if a statement
+    failed and good if all succeeded; other runs don't count. ``ended_at`` is NULL
+    while no good run has followed.
+    """
+    model = ["database_name", "dbt_model_name"]
+    statements = staged.filter("dbt_resource_type = 'model'").dropna(subset=["dbt_model_name", "dbt_invocation_id"])
+    runs = statements.groupBy(*model, "dbt_invocation_id").agg(
+        F.min("start_time").alias("at"), F.count_if(F.col("execution_status") == "FAIL").alias("failed"),
+        F.every(F.col("execution_status") == "SUCCESS").alias("good"),
+    ).filter("good or failed > 0")
+    # Runs between two good ones share the number of good runs before them; the good run that ends them has it too.
+    before = Window.partitionBy(*model).orderBy("at", "good").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = runs.withColumn("stretch", F.coalesce(F.count_if("good").over(before), F.lit(0))).groupBy(*model, "stretch").agg(
+        F.min(F.when(~F.col("good"), F.col("at"))).alias("started_at"), F.min(F.when(F.col("good"), F.col("at"))).alias("ended_at"),
+        F.count_if(~F.col("good")).alias("failed_runs"), F.sum("failed").alias("failed_statements"),
+    ).filter("failed_runs > 0")
+    hours = micros_between("started_at", "ended_at") / F.lit(3.6e9)
+    return stretches.select(*model, "started_at", "ended_at", hours.alias("outage_hours"), "failed_runs", "failed_statements")

@@ -118,3 +118,22 @@ def test_failures_without_a_later_success(spark, runs):
 
     with_category = runs.withColumn("failure_category", F.lit(None).cast("string"))
     assert [r.query_id for r in investigations.unresolved_failures(with_category, "2026-12-01 00:00:00").collect()] == ["3"]
+
+
+def test_outages_last_until_the_next_good_run(spark):
+    start = dt.datetime(2026, 11, 20)
+    at = lambda hour: start + dt.timedelta(hours=hour)
+    # Made-up runs: (invocation, hour, statuses of its statements).
+    runs = [
+        ("a", 0, ["FAIL", "SUCCESS"]), ("b", 2, ["FAIL", "FAIL"]), ("c", 3, ["SUCCESS", "RUNNING"]), ("d", 5, ["SUCCESS"]),
+        ("e", 6, ["SUCCESS"]), ("f", 6, ["FAIL"]), ("g", 8, ["FAIL"]),
+    ]
+    rows = [
+        record(f"{inv}{k}", at(hour) + dt.timedelta(minutes=k), status=status, query_tag=tag("m", invocation_id=inv))
+        for inv, hour, statuses in runs for k, status in enumerate(statuses)
+    ]
+    rows.append(record("x", at(1), status="SUCCESS", database_name="D", query_tag=tag("m", invocation_id="b")))
+    found = investigations.model_outages(staging.stage_runs(history(spark, rows), days=None)).orderBy("started_at").collect()
+    assert [tuple(r) for r in found] == [
+        (None, "m", at(0), at(5), 5.0, 2, 3), (None, "m", at(6), at(6), 0.0, 1, 1), (None, "m", at(8), None, None, 1, 1),
+    ]
