@@ -172,6 +172,19 @@ def test_skipping_blocks_loses_no_hits(spark):
         assert got[k] == [(r, i, round(s, 9)) for r, i, s in brute_force(query, allowed, limit, texts.items())]
 
 
+def test_only_the_best_documents_leave_a_block(spark):
+    # Made-up summaries that all match.
+    none = {c: None for c in search.RETURNABLE_COLUMNS}
+    rows = [none | {"incident_id": f"i{k:03d}", "incident_summary": f"Model kind{k % 7} failed"} for k in range(300)]
+    index = search_blocks.build_block_index(spark.createDataFrame(rows, incidents(spark).schema), block_documents=100)
+    requests = spark.createDataFrame([(1, '{"query": "failed", "limit": 2}')], "request_id bigint, request string")
+    specs = search_blocks.request_specs(search.parse_requests(requests))
+    weights = search_blocks.term_weights(index, specs)
+    every = search_blocks.block_bounds(index, specs, weights).withColumn("least", F.lit(0.0))
+    assert every.count() == 3
+    assert search_blocks._scores(index, specs, weights, every).count() == 6
+
+
 def test_a_common_word_does_not_open_every_block(spark):
     # Made-up summaries of 40 kinds.
     none = {c: None for c in search.RETURNABLE_COLUMNS}
