@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from runsight.operators import incidents as inc
 from runsight.operators import marts
 from runsight.operators.investigations import warehouse_load_by_hour
-from runsight.operators.staging import STAGED_COLUMNS, latest_record, stage_records
+from runsight.operators.staging import STAGED_COLUMNS, latest_record, latest_stored_record, stage_records
 from runsight.plans import loads, refresh
 from runsight.plans.store import MonitorStore, part_name
 from runsight.plans.workspace import written
@@ -59,7 +59,7 @@ def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: str | None = Non
         if recorded is not None:
             store.upsert(loads.STAGED, latest_record(stage_records(batch)), "query_id", "run_date", order="end_time")
             return recorded
-    staged = written(latest_record(stage_records(batch)), "staged-batch")
+    staged = latest_stored_record(written(stage_records(batch), "staged-batch"))
     stored = loads.read_staged(store)
     if stored is None:
         changed = staged.select("query_id")

@@ -117,3 +117,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert out["UTC"] == out["America/New_York"]
     assert out["UTC"][0][0][1] == dt.datetime(2026, 11, 1, 1, 0)
+
+
+def test_only_shared_keys_are_sorted_for_the_latest_record(spark):
+    rows = [("a", 1), ("b", None), ("b", 2), ("b", 1), ("c", 3), ("c", 3), (None, 1), (None, 2)]
+    records = spark.createDataFrame(rows, "query_id string, end_time int")
+    found = staging.latest_stored_record(records)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("a", 1), ("b", 2), ("c", 3), (None, 2)], key=str)
+    assert sorted(map(str, found.collect())) == sorted(map(str, staging.latest_record(records).collect()))
