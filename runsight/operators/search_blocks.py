@@ -12,9 +12,10 @@ blocks that can reach it are read after that. No hit is lost: a block is left ou
 only if even its best case stays below the request's last place.
 
 A block is scored where its postings meet the questions that need it, once per
-query text, and only each question's best documents leave it. The number of blocks
-has a bound, so what is sent grows with the documents and with the questions, but
-not with their product.
+query text, and only each question's best documents leave it. A question is sent to
+each block that it needs and brings back hits from each, so there are only a few blocks,
+and they grow with the index. What is sent then grows with the documents and with the
+questions, but not with their product.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ from runsight.operators.search import B, DEFAULT_LIMIT, FILTER_ATTRIBUTES, K1, d
 from runsight.operators.staging import micros_between, ts
 from runsight.plans.workspace import written
 
-#: Documents in a block, unless that makes more than ``MOST_BLOCKS``; then blocks are larger.
+#: Documents in a block, unless that makes more than about ``MOST_BLOCKS``; then blocks are larger.
 BLOCK_DOCUMENTS = 1024
-MOST_BLOCKS = 256
-# So many blocks are sorted by one task, and so many questions meet a block in one.
-BLOCKS_PER_TASK = 8
+MOST_BLOCKS = 16
+# So many documents are sorted by one task, and so many questions meet a block in one.
+DOCUMENTS_PER_TASK = 8192
 QUESTIONS_PER_TASK = 100_000
 # Sums of the same numbers in another order differ by less than this share.
 ROUNDING = 1e-9
@@ -61,9 +62,10 @@ def build_block_index(incidents: DataFrame, on: str = "incident_summary", analyz
     """Index the ``on`` text of incidents; ``save`` stores a table under a name and returns it read back."""
     order = [on, "incident_id"]
     size = incidents.filter(F.col(on).isNotNull()).count()
-    block_documents = block_documents or max(BLOCK_DOCUMENTS, -(-size // MOST_BLOCKS))
-    blocks = max(1, -(-size // block_documents))
-    placed = documents(incidents, on, analyzer).repartitionByRange(-(-blocks // BLOCKS_PER_TASK), *order).sortWithinPartitions(*order)
+    # Tasks get unequal shares of the documents; a large index has one block in each.
+    block_documents = block_documents or max(BLOCK_DOCUMENTS, -(-2 * size // MOST_BLOCKS))
+    tasks = min(MOST_BLOCKS, size // DOCUMENTS_PER_TASK + 1)
+    placed = documents(incidents, on, analyzer).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     # Each partition starts a new block, so no block spans two of them.
     placed = placed.withColumn("_row", F.monotonically_increasing_id())
     part, row = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit(2**33 - 1))
@@ -72,7 +74,7 @@ def build_block_index(incidents: DataFrame, on: str = "incident_summary", analyz
     ranges = [f(c).alias(f"{name}_{c}") for c in [*FILTER_ATTRIBUTES, "start_time"] for name, f in (("min", F.min), ("max", F.max))]
     zones = docs.groupBy("block").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("doc_length").alias("n_tokens"), *ranges)
     # Texts are sent to the task of their block, so both groupings below find their rows in place.
-    terms = docs.select("block", "slot", "doc_length", on).repartition(min(blocks, size // BLOCK_DOCUMENTS + 1), "block")
+    terms = docs.select("block", "slot", "doc_length", on).repartition(min(4 * MOST_BLOCKS, size // BLOCK_DOCUMENTS + 1), "block")
     terms = terms.select("block", "slot", "doc_length", F.explode(analyzer(F.col(on))).alias("term"))
     counts = terms.groupBy("term", "block", "slot").agg(F.count(F.lit(1)).alias("tf"), F.first("doc_length").alias("doc_length"))
     postings = counts.groupBy("term", "block").agg(

@@ -196,3 +196,23 @@ def test_a_common_word_does_not_open_every_block(spark):
     bounds = search_blocks.block_bounds(index, specs, weights)
     assert bounds.count() >= 100
     assert search_blocks.blocks_in_reach(index, specs, weights, bounds).count() <= 5
+
+
+def test_questions_are_sent_to_few_blocks_of_a_large_index(spark):
+    # Made-up summaries that all match.
+    rows = spark.range(40_000).select(F.col("id").cast("string").alias("incident_id"), F.format_string("Model m%d failed", "id").alias("incident_summary"))
+    empty = incidents(spark).filter("false")
+    index = search_blocks.build_block_index(empty.unionByName(rows, allowMissingColumns=True))
+    requests = spark.createDataFrame([(1, '{"query": "failed", "limit": 2}')], "request_id bigint, request string")
+    specs = search_blocks.request_specs(search.parse_requests(requests))
+    bounds = search_blocks.block_bounds(index, specs, search_blocks.term_weights(index, specs))
+    assert bounds.count() <= 20
+    assert index.zones.agg(F.sum("n_docs")).first()[0] == 40_000
+
+
+def test_postings_count_words_without_a_shuffle(spark):
+    docs = search.documents(incidents(spark).withColumn("incident_summary", F.when(F.col("incident_id") == "b", "... ").otherwise(F.col("incident_summary"))))
+    found = search.postings(docs)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = {(t, i, n) for i, s in DOCS if i != "b" for t, n in Counter(re.findall(r"[^\W_]+", s.lower())).items()}
+    assert {(r.term, r.incident_id, r.tf) for r in found.collect()} == expected
