@@ -54,11 +54,18 @@ def documents(incidents: DataFrame, on: str = "incident_summary", analyzer=token
 
 
 def postings(docs: DataFrame, on: str = "incident_summary", analyzer=tokens) -> DataFrame:
-    """Term postings of documents: one row per (term, incident_id) with its count and the doc length."""
-    exploded = docs.select("incident_id", "doc_length", F.explode(analyzer(F.col(on))).alias("term"))
-    return exploded.groupBy("term", "incident_id").agg(
-        F.count(F.lit(1)).alias("tf"), F.first("doc_length").alias("doc_length")
-    ).select("term", "incident_id", "tf", "doc_length")
+    """Term postings of documents: one row per (term, incident_id) with its count and the doc length.
+
+    Terms are counted within their document, so no text is shuffled; ``incident_id`` is unique.
+    """
+    words = docs.filter("doc_length > 0").select("incident_id", "doc_length", F.sort_array(analyzer(F.col(on))).alias("words"))
+    # Where each run of equal words ends, counted from 1.
+    places = F.sequence(F.lit(1), F.size("words"))
+    ends = F.filter(places, lambda i: (i == F.size("words")) | (F.get("words", i) != F.get("words", i - 1)))
+    runs = words.withColumn("ends", ends)
+    counts = F.transform("ends", lambda end, k: F.struct(
+        F.get("words", end - 1).alias("term"), (end - F.coalesce(F.get("ends", k - 1), F.lit(0))).cast("bigint").alias("tf")))
+    return runs.select("incident_id", "doc_length", F.inline(counts)).select("term", "incident_id", "tf", "doc_length")
 
 
 def build_search_index(incidents: DataFrame, on: str = "incident_summary", analyzer=tokens) -> tuple[DataFrame, DataFrame]:

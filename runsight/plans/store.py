@@ -29,6 +29,8 @@ from runsight.plans.key_filters import key_filters, parts_that_may_hold
 from runsight.plans.workspace import work_root
 
 VERSION = "version"
+#: Day-partitioned tables hold whole statements; this takes about half the space of Spark's default for them.
+CODEC = "zstd"
 #: False in the row that stands for a partition without rows.
 LIVE = "_live"
 #: The folder name that Spark gives to a partition whose value is null.
@@ -112,7 +114,7 @@ class MonitorStore:
     def _staged(self, table: str, df: DataFrame) -> DataFrame:
         """Write rows that are used several times to a folder of their own and return them read back."""
         path = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.option("compression", CODEC).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _write_filters(self, table: str, keys: DataFrame, mode: str) -> None:
@@ -137,7 +139,7 @@ class MonitorStore:
         rows = df.withColumn(LIVE, F.lit(True))
         if not self._children(f"{self.root}/_schema/{table}"):
             rows.limit(0).write.parquet(f"{self.root}/_schema/{table}")
-        rows.write.mode(mode).partitionBy(partition).parquet(self.path(table))
+        rows.write.mode(mode).option("compression", CODEC).partitionBy(partition).parquet(self.path(table))
         return self.read(table)
 
     def parts_holding(self, table: str, keys: DataFrame, key: str, partition: str, among: Iterable[str] | None = None) -> set[str]:
@@ -210,6 +212,7 @@ class MonitorStore:
             kept.unionByName(emptied, allowMissingColumns=True)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", CODEC)
             .partitionBy(partition)
             .parquet(self.path(table))
         )

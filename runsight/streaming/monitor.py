@@ -59,7 +59,7 @@ def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: str | None = Non
         if recorded is not None:
             store.upsert(loads.STAGED, latest_record(stage_records(batch)), "query_id", "run_date", order="end_time")
             return recorded
-    staged = latest_stored_record(written(stage_records(batch), "staged-batch"))
+    staged = latest_stored_record(written(stage_records(batch), "staged-batch", "zstd"))
     stored = loads.read_staged(store)
     if stored is None:
         changed = staged.select("query_id")
@@ -74,6 +74,17 @@ def upsert_staged(store: MonitorStore, batch: DataFrame, epoch: str | None = Non
     return keys
 
 
+def _unless_all(store: MonitorStore, keys: DataFrame) -> DataFrame | None:
+    """``keys``, or None if they are all stored statements, as after a first batch; then no table has to be joined with them."""
+    known = "query_id is not null"
+    return None if keys.filter(known).count() == loads.read_staged(store).filter(known).count() else keys
+
+
+def _rows_of(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows of the statements in ``keys``, or of all."""
+    return rows.filter("query_id is not null") if keys is None else rows.join(keys, "query_id", "left_semi")
+
+
 def read_incidents(store: MonitorStore) -> DataFrame | None:
     """The active streamed incidents, in the incidents table's columns."""
     df = store.read(STREAM_INCIDENTS)
@@ -100,7 +111,7 @@ def upsert_incidents(store: MonitorStore, keys: DataFrame, clock=None, final_sum
     incident stays as an inactive row, which keeps its day's partition from
     ever becoming empty (and so stale) under dynamic partition overwrite.
     """
-    staged = loads.read_staged(store).join(keys, "query_id", "left_semi")
+    staged = _rows_of(loads.read_staged(store), _unless_all(store, keys))
     fresh = inc.enrich(inc.select_incidents(staged), clock)
     if final_summaries:
         fresh = inc.rewrite_summaries(fresh)
@@ -152,9 +163,8 @@ def upsert_marts(store: MonitorStore, keys: DataFrame, as_of, epoch: str | None
     the change, from all stored runs of those grains. The touched grains are
     recorded under the batch's epoch, so a replay recomputes the same grains.
     """
-    staged = loads.read_staged(store).join(keys, "query_id", "left_semi")
-    incidents = incidents_or_empty(store)
-    fresh_runs = marts.run_metrics(staged, incidents.join(keys, "query_id", "left_semi"))
+    changed = _unless_all(store, keys)
+    fresh_runs = marts.run_metrics(_rows_of(loads.read_staged(store), changed), _rows_of(incidents_or_empty(store), changed))
     name = f"touched_grains_{epoch}" if epoch is not None else "touched_grains"
     touched = store.read(name) if epoch is not None else None
     if touched is None:
@@ -230,7 +240,7 @@ def stream_monitor(store: MonitorStore, stream: DataFrame, checkpoint: str, as_o
         keys = upsert_staged(store, batch, epoch)
         upsert_incidents(store, keys, final_summaries=True)
         upsert_marts(store, keys, as_of, epoch)
-        refresh.refresh_index(store, incidents_or_empty(store), keys)
+        refresh.refresh_index(store, incidents_or_empty(store), _unless_all(store, keys))
 
     _run(stream, handle, checkpoint)
     return store.read(refresh.MODEL_HEALTH)

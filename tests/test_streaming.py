@@ -100,3 +100,11 @@ def test_stream_monitor_health_equals_batch_health(spark):
 
     assert rows(health) == rows(expected)
     assert {r.query_id for r in monitor.read_incidents(store).collect()} == {"a", "b", "d"}
+
+
+def test_a_first_batch_needs_no_join_with_its_own_statements(spark):
+    store = MonitorStore.create(spark, "t-first")
+    first = monitor.upsert_staged(store, history(spark, log_rows()))
+    assert monitor._unless_all(store, first) is None
+    later = monitor.upsert_staged(store, history(spark, [record("e", start=T0)]))
+    assert [r.query_id for r in monitor._rows_of(monitor.loads.read_staged(store), monitor._unless_all(store, later)).collect()] == ["e"]
