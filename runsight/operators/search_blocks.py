@@ -35,9 +35,11 @@ from runsight.plans.workspace import written
 #: Documents in a block, unless that makes more than about ``MOST_BLOCKS``; then blocks are larger.
 BLOCK_DOCUMENTS = 1024
 MOST_BLOCKS = 16
-# So many documents are sorted by one task, and so many questions meet a block in one.
+# So many documents are sorted by one task, and so many questions meet a block in one, unless
+# that makes more than ``MOST_SHARES`` shares of the questions; each share needs a copy of the block.
 DOCUMENTS_PER_TASK = 8192
 QUESTIONS_PER_TASK = 100_000
+MOST_SHARES = 4
 # Sums of the same numbers in another order differ by less than this share.
 ROUNDING = 1e-9
 # Scores are added up in units of this share.
@@ -175,9 +177,23 @@ def _best_of_block(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
     return out.assign(incident_id=np.concatenate(hits), score=np.concatenate(best))
 
 
+def _held(index: BlockIndex, weights: DataFrame, shares: int) -> DataFrame:
+    """The documents and asked postings of each block, once for each share of the questions."""
+    entries = index.postings.join(weights.select("term").distinct(), "term", "left_semi")
+    entries = entries.select("block", "term", F.col("entries.slot").alias("slots"), F.col("entries.tf").alias("tfs"))
+    docs = index.documents.select("block", "slot", "incident_id", "doc_length", _micros("start_time").alias("start"), *FILTER_ATTRIBUTES)
+    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint")))
+    return docs.unionByName(entries, allowMissingColumns=True).withColumn("share", each)
+
+
+def _shares(questions: int) -> int:
+    """Into how many shares the questions are dealt."""
+    return max(1, min(MOST_SHARES, -(-questions // QUESTIONS_PER_TASK)))
+
+
 def _scores(index: BlockIndex, specs: DataFrame, weights: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each question's best documents in each of the given blocks: up to its limit, with a score of ``least`` or more, that pass the filter."""
-    shares = -(-specs.count() // QUESTIONS_PER_TASK) or 1
+    shares = _shares(specs.count())
     share = F.pmod(F.xxhash64("spec_id"), F.lit(shares)).alias("share")
     filters = [F.col(f"f_{a}") for a in FILTER_ATTRIBUTES]
     questions = blocks.select("spec_id", "block", "least").join(specs, "spec_id")
@@ -185,11 +201,7 @@ def _scores(index: BlockIndex, specs: DataFrame, weights: DataFrame, blocks: Dat
     words = weights.groupBy("text_id").agg(F.collect_list(F.struct("term", "idf")).alias("words"), F.first("avgdl").alias("avgdl"))
     words = words.select("text_id", F.col("words.term").alias("terms"), F.col("words.idf").alias("idfs"), "avgdl")
     asked = questions.unionByName(questions.select("block", "share", "text_id").distinct().join(words, "text_id"), allowMissingColumns=True)
-    entries = index.postings.join(weights.select("term").distinct(), "term", "left_semi")
-    entries = entries.select("block", "term", F.col("entries.slot").alias("slots"), F.col("entries.tf").alias("tfs"))
-    docs = index.documents.select("block", "slot", "incident_id", "doc_length", _micros("start_time").alias("start"), *FILTER_ATTRIBUTES)
-    held = docs.unionByName(entries, allowMissingColumns=True).withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))))
-    pairs = asked.groupBy("block", "share").cogroup(held.groupBy("block", "share"))
+    pairs = asked.groupBy("block", "share").cogroup(_held(index, weights, shares).groupBy("block", "share"))
     return pairs.applyInPandas(_best_of_block, "spec_id binary, spec_limit bigint, incident_id string, score double")
 
 

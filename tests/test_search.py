@@ -210,6 +210,21 @@ def test_questions_are_sent_to_few_blocks_of_a_large_index(spark):
     assert index.zones.agg(F.sum("n_docs")).first()[0] == 40_000
 
 
+def test_more_questions_do_not_copy_the_index_more_often(spark, monkeypatch):
+    index = search_blocks.build_block_index(incidents(spark), block_documents=2)
+    # Made-up questions, each about a model of its own.
+    asked = [(k, json.dumps({"query": "model timeout", "limit": 1 + k % 4, "filter": {"dbt_model_name": f"m{k}"}})) for k in range(12)]
+    parsed = search.parse_requests(spark.createDataFrame(asked, "request_id bigint, request string"))
+    found = sorted(search_blocks.search(index, parsed).collect())
+    assert {r.request_id for r in found} == {1, 2, 3}
+    monkeypatch.setattr(search_blocks, "QUESTIONS_PER_TASK", 1)
+    assert sorted(search_blocks.search(index, parsed).collect()) == found
+    specs = search_blocks.request_specs(parsed)
+    weights = search_blocks.term_weights(index, specs)
+    once = search_blocks._held(index, weights, 1).count()
+    assert search_blocks._held(index, weights, search_blocks._shares(specs.count())).count() <= 4 * once
+
+
 def test_postings_count_words_without_a_shuffle(spark):
     docs = search.documents(incidents(spark).withColumn("incident_summary", F.when(F.col("incident_id") == "b", "... ").otherwise(F.col("incident_summary"))))
     found = search.postings(docs)
